@@ -139,3 +139,16 @@ class Warehouse:
         return self.enriched().filter(F.col("exclusion_reason").isNull())
 
 
+    # Unique-visitor sketch cells ---------------------------------------------
+    def sketch_cells(self) -> DataFrame:
+        from storylens.operators import sketches
+
+        def build():
+            rows = sketches.sketch_input(self.enriched(), self.catalog())
+            return materialize(self.spark, sketches.build_sketch_cells(rows), "sketch-cells")
+        return self._once("sketch_cells", build)
+
+    def sketch_rows(self) -> DataFrame:
+        """Enriched events that enter the sketches."""
+        from storylens.operators import sketches
+        return sketches.sketch_input(self.enriched(), self.catalog())
