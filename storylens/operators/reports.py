@@ -530,3 +530,45 @@ def calendar_activity(pub: DataFrame) -> DataFrame:
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         F.coalesce("uv", F.lit(0)).cast("bigint").alias("uv"),
     ).orderBy("date", "hour")
+
+
+# Reference SQL (DuckDB dialect) over a view ``published`` of the published
+# events; tests compare the report functions with it.
+DAILY_STATS_SQL = """
+select session_date, count(*) as events, count(distinct person_hash) as uv,
+       count(distinct session_key) as sessions,
+       count(*) filter (where action_type = 'Read') as views,
+       count(*) filter (where action_type = 'Like') as likes,
+       count(*) filter (where action_type = 'Submit') as submits
+from published group by session_date
+"""
+
+HOURLY_SUMMARY_SQL = """
+select event_hour, count(*) as interactions, count(distinct person_hash) as uv
+from published where action_type in ('Read', 'Like') and event_hour is not null
+group by event_hour
+"""
+
+STORY_STATS_SQL = """
+select story_id, false as is_total, count(*) as events,
+       count(*) filter (where action_type = 'Read') as views,
+       count(distinct person_hash) as uv,
+       count(*) filter (where action_type = 'Like') as likes,
+       count(*) filter (where action_type = 'Open Form') as forms,
+       count(*) filter (where action_type = 'Submit') as submits
+from published group by story_id
+union all
+select null, true, count(*), count(*) filter (where action_type = 'Read'),
+       count(distinct person_hash), count(*) filter (where action_type = 'Like'),
+       count(*) filter (where action_type = 'Open Form'),
+       count(*) filter (where action_type = 'Submit')
+from published
+"""
+
+READ_OVERVIEW_SQL = """
+select count(*) as reads, count(read_duration_sec) as with_duration,
+       count(*) - count(read_duration_sec) as without_duration,
+       round(median(read_duration_sec), 1) as median_sec,
+       round(avg(read_duration_sec), 1) as mean_sec
+from published where action_type = 'Read'
+"""

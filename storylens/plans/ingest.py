@@ -188,3 +188,48 @@ def id_format_profile(spark: SparkSession, root: str) -> DataFrame:
 def timestamp_precision(spark: SparkSession, root: str) -> DataFrame:
     """Export files whose timestamps have no sub-second part."""
     return quality.timestamp_precision(Warehouse.of(spark, root).table("export_rows"))
+
+
+# Reference SQL (DuckDB dialect, over the input tables as views) for jobs whose
+# result a single statement states; tests compare the jobs with it.
+CLASSIFY_CLICK_LABELS_SQL = """
+select CP_Link_label as label,
+       count(*) as events,
+       nullif(regexp_extract(CP_Link_label, '^([0-9]+)', 1), '') as story_id,
+       case
+         when contains(lower(CP_Link_label), 'share your story') then 'Open Form'
+         when contains(lower(CP_Link_label), 'submit') then 'Submit'
+         when contains(lower(CP_Link_label), 'send invite') then 'Send Invite'
+         when contains(lower(CP_Link_label), 'invite your colleagues') then 'Open Invite'
+         when contains(lower(CP_Link_label), 'cancel') then 'Cancel'
+         when regexp_full_match(CP_Link_label, '[0-9]+Yes') then 'Delete'
+         when contains(lower(CP_Link_label), 'read') then 'Read'
+         when contains(lower(CP_Link_label), 'like') then 'Like'
+         else 'Other'
+       end as action_type
+from export_rows
+group by CP_Link_label
+"""
+
+DETECT_CHANGED_FILES_SQL = """
+select f.file_name, f.file_hash,
+       case when p.filename is null then 'new'
+            when p.file_hash <> f.file_hash then 'changed'
+            else 'skipped' end as state,
+       (p.filename is null or p.file_hash <> f.file_hash) as to_load
+from export_files f
+left join processed_files p on p.filename = f.file_name
+"""
+
+NORMALIZE_IDENTITY_SQL = """
+with g as (
+  select user_Id as user_id, session_Id as session_id, CP_GPN as cp_gpn, CP_Email as email,
+         nullif(regexp_replace(trim(CP_GPN), '\\.0$', ''), '') as t
+  from export_rows
+)
+select user_id, session_id, cp_gpn,
+       case when length(t) < 8 then lpad(t, 8, '0') else t end as gpn,
+       email,
+       sha256(case when length(t) < 8 then lpad(t, 8, '0') else t end) as person_hash
+from g
+"""
