@@ -22,6 +22,7 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from storylens import settings
@@ -62,7 +63,11 @@ def materialize(spark: SparkSession, df: DataFrame, label: str,
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    back = spark.read.parquet(path)
+    try:
+        back = spark.read.parquet(path)
+    except AnalysisException:
+        # A partitioned write of no rows leaves no data files to read back.
+        return spark.createDataFrame([], df.schema)
     return back.select(*df.columns)
 
 
