@@ -84,23 +84,26 @@ def org_validity(org: DataFrame, fields=settings.ORG_FIELDS) -> DataFrame:
     # resolve per attribute to the largest value so the choice is deterministic.
     snaps = snaps.groupBy("gpn", "m").agg(*[F.max(s).alias(s) for s in src])
     by_month = Window.partitionBy("gpn").orderBy("m")
-    nxt = {s: F.lead(s).over(by_month) for s in src}
-    ranges = snaps.select(
-        "gpn",
-        F.col("m").alias("lo"),
-        F.lead("m").over(by_month).alias("hi"),
+    visitor = [v for _, v in fields]
+    ranged = snaps.select(
+        "gpn", "m",
+        F.lead("m").over(by_month).alias("next_m"),
         F.row_number().over(by_month).alias("_rank"),
-        *[F.coalesce(F.col(s), nxt[s]).alias(v) for s, v in fields],
         *[F.col(s).alias(f"_own_{v}") for s, v in fields],
+        *[F.lead(s).over(by_month).alias(f"_next_{v}") for s, v in fields],
     )
-    before_first = ranges.filter(F.col("_rank") == 1).select(
-        "gpn",
-        F.lit(None).cast("int").alias("lo"),
-        F.col("lo").alias("hi"),
-        *[F.col(f"_own_{v}").alias(v) for _, v in fields],
+    # One window pass emits each snapshot's range and, for a person's first
+    # snapshot, also the open range before it with that snapshot's own values.
+    regular = F.struct(
+        F.col("m").alias("lo"), F.col("next_m").alias("hi"),
+        *[F.coalesce(F.col(f"_own_{v}"), F.col(f"_next_{v}")).alias(v) for v in visitor],
     )
-    visitor = [v for _, v in fields]
-    return ranges.select("gpn", "lo", "hi", *visitor).unionByName(before_first)
+    before_first = F.struct(
+        F.lit(None).cast("int").alias("lo"), F.col("m").alias("hi"),
+        *[F.col(f"_own_{v}").alias(v) for v in visitor],
+    )
+    rows = F.when(F.col("_rank") == 1, F.array(before_first, regular)).otherwise(F.array(regular))
+    return ranged.select("gpn", F.inline(rows)).select("gpn", "lo", "hi", *visitor)
 
 
 def enrich_org_asof(ev: DataFrame, org: DataFrame, fields=settings.ORG_FIELDS) -> DataFrame:
