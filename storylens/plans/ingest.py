@@ -20,6 +20,7 @@ from storylens.operators import merge as merge_ops
 from storylens.operators import quality
 from storylens.plans.warehouse import ENRICHED_COLUMNS, Warehouse
 from storylens.sources import manifest
+from storylens.sources.sinks import write_extract
 
 PUBLISHED_COLUMNS = (
     "timestamp", "user_id", "session_id", "label", "person_hash", "story_id", "action_type",
@@ -172,12 +173,18 @@ def export_events_extract(spark: SparkSession, root: str,
                           date_to: _dt.date | None = _dt.date(2026, 3, 31),
                           actions: tuple[str, ...] | None = ("Read", "Like"),
                           story_id: str | None = None, limit: int = 10_000, offset: int = 0,
-                          fmt: str = "json") -> DataFrame:
-    """A filtered page of published events, newest first, as served to extract consumers."""
+                          fmt: str = "json", out_path: str | None = None) -> DataFrame:
+    """A filtered page of published events, newest first, as served to extract consumers.
+
+    With ``out_path`` the page is also written as headered CSV or JSON records.
+    """
     validate_page(limit, offset, fmt)
     pub = Warehouse.of(spark, root).published()
     page = page_events(slice_events(pub, date_from, date_to, actions, story_id), limit, offset)
-    return page.select(*EXTRACT_COLUMNS)
+    page = page.select(*EXTRACT_COLUMNS)
+    if out_path is not None:
+        write_extract(page, out_path, fmt)
+    return page
 
 
 def id_format_profile(spark: SparkSession, root: str) -> DataFrame:

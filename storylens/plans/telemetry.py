@@ -23,9 +23,19 @@ def extract_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def telemetry_click_export(spark: SparkSession, root: str, site: str = "/sites/s-02/",
-                           as_of: _dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
-    """Flat click export of one site over the look-back, newest first."""
-    return tel.click_export(_raw(spark, root), site, as_of)
+                           as_of: _dt.date = settings.DEFAULT_AS_OF,
+                           out_path: str | None = None) -> DataFrame:
+    """Flat click export of one site over the look-back, newest first.
+
+    With ``out_path`` the export is also written as headered CSV, envelope
+    columns first and one ``CP_`` column per property key seen (the key list is
+    bounded by the property schema, not by the number of events).
+    """
+    export = tel.click_export(_raw(spark, root), site, as_of)
+    if out_path is not None:
+        keys = [r.key for r in tel.prop_keys(export).collect()]
+        tel.widen_props(export, keys).coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+    return export
 
 
 def telemetry_redacted_export(spark: SparkSession, root: str,
