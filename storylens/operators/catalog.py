@@ -51,8 +51,7 @@ def title_lookup(titles: DataFrame) -> DataFrame:
 def author_lookup(org: DataFrame, fields=settings.AUTHOR_FIELDS) -> DataFrame:
     """Author attributes from the newest snapshot month, one row per trimmed lower-case email."""
     month = F.col("snapshot_year") * 100 + F.col("snapshot_month")
-    newest = org.agg(F.max(month).alias("_newest"))
-    latest = org.join(F.broadcast(newest), month == F.col("_newest"), "inner")
+    latest = org.filter(month == org.agg(F.max(month)).scalar())
     email = F.lower(F.trim(F.col("e_mail_address")))
     return (
         latest.select(email.alias("_email"), *[F.col(s).alias(t) for s, t in fields])
@@ -75,13 +74,14 @@ def refresh_catalog(story_list: DataFrame, titles: DataFrame, org: DataFrame) ->
     exports = story_list.select("list_date").distinct()
     w_exports = Window.orderBy("list_date")
     export_seq = exports.withColumn("next_list_date", F.lead("list_date").over(w_exports))
-    newest = exports.agg(F.max("list_date").alias("newest_list_date"))
+    newest = exports.agg(F.max("list_date")).scalar()
 
     latest_row = Window.partitionBy("story_id").orderBy(
         F.col("list_date").desc(), F.col("ID").asc(), F.col("Story").asc()
     )
     latest = rows.withColumn("_rn", F.row_number().over(latest_row)).filter("_rn = 1")
-    latest = latest.join(F.broadcast(export_seq), "list_date", "left").crossJoin(F.broadcast(newest))
+    latest = latest.join(F.broadcast(export_seq), "list_date", "left").withColumn(
+        "newest_list_date", newest)
 
     status_id = F.col("Status_Id").try_cast("int") if hasattr(F.Column, "try_cast") else F.expr("try_cast(Status_Id as int)")
     listed_status = status_of(status_id)

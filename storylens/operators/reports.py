@@ -55,9 +55,10 @@ def executive_summary(pub: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_distinct("session_key").alias("sessions"),
         *action_counts(),
     )
-    active = catalog.agg(F.count_if(F.col("status") == "active").alias("active_stories"))
+    # One-row catalog count, evaluated once as a scalar subquery.
+    active = catalog.agg(F.count_if(F.col("status") == "active")).scalar()
     c = F.col
-    return totals.crossJoin(active).select(
+    return totals.withColumn("active_stories", active).select(
         "first_date",
         "last_date",
         F.coalesce(business_days(c("first_date"), c("last_date")), F.lit(0)).alias("business_days"),
@@ -207,7 +208,7 @@ def key_performance(pub: DataFrame, keys: DataFrame) -> DataFrame:
 def segment_interactions(pub: DataFrame) -> DataFrame:
     """Reads and likes by visitor division and region, with shares and a total row."""
     ev = pub.filter(is_interaction())
-    all_people = ev.agg(distinct_people().alias("_all"))
+    all_people = ev.agg(distinct_people()).scalar()
     parts = []
     for dim, col in (("division", "visitor_division"), ("region", "visitor_region")):
         value = F.coalesce(F.col(col), F.lit("(Unknown)"))
@@ -222,7 +223,7 @@ def segment_interactions(pub: DataFrame) -> DataFrame:
             F.sum("reads").cast("bigint").alias("reads"),
             F.sum("likes").cast("bigint").alias("likes"),
         )
-        both = rows.unionByName(total).crossJoin(all_people)
+        both = rows.unionByName(total).withColumn("_all", all_people)
         parts.append(both.select(
             F.lit(dim).alias("dimension"), "value",
             F.coalesce("active_visitors", F.lit(0)).cast("bigint").alias("active_visitors"),
@@ -264,9 +265,10 @@ def hourly_summary(pub: DataFrame) -> DataFrame:
 
 def weekday_hour_grid(spark: SparkSession) -> DataFrame:
     """The fixed 7 x 24 grid of local weekdays and hours."""
-    days = spark.range(1, 8).select(F.col("id").cast("int").alias("event_weekday_num"))
-    hours = spark.range(0, 24).select(F.col("id").cast("int").alias("event_hour"))
-    return days.crossJoin(hours)
+    return spark.range(1, 8).select(
+        F.col("id").cast("int").alias("event_weekday_num"),
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("event_hour"),
+    )
 
 
 def activity_heatmap(pub: DataFrame) -> DataFrame:
@@ -389,8 +391,11 @@ def read_followup_crosstab(pub: DataFrame) -> DataFrame:
     reads = _reads(pub).withColumn("bucket_no", dwell_bucket_no())
     counts = reads.groupBy("bucket_no", "read_next_action").agg(F.count(F.lit(1)).alias("reads"))
     buckets = counts.groupBy("bucket_no").agg(F.sum("reads").cast("bigint").alias("bucket_total"))
-    actions = counts.select("read_next_action").distinct()
-    grid = buckets.crossJoin(actions)
+    # The next-action values are a handful of labels; gather them once and
+    # expand each bucket over them.
+    actions = counts.agg(F.sort_array(F.collect_set("read_next_action"))).scalar()
+    grid = buckets.select("bucket_no", "bucket_total",
+                          F.explode(actions).alias("read_next_action"))
     out = (
         grid.join(counts, ["bucket_no", "read_next_action"], "left")
         .join(dwell_buckets(_spark(pub)), "bucket_no", "left")
@@ -513,8 +518,7 @@ def calendar_activity(pub: DataFrame) -> DataFrame:
     span = pub.agg(F.min("session_date").alias("lo"), F.max("session_date").alias("hi"))
     dates = span.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias("date"))
-    hours = _spark(pub).range(0, 24).select(F.col("id").cast("int").alias("hour"))
-    grid = dates.crossJoin(hours)
+    grid = dates.select("date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     counts = pub.groupBy(F.col("session_date").alias("date"), F.col("event_hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), distinct_people().alias("uv"))
     out = grid.join(counts, ["date", "hour"], "left")

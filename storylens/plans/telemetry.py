@@ -34,7 +34,7 @@ def telemetry_click_export(spark: SparkSession, root: str, site: str = "/sites/s
     export = tel.click_export(_raw(spark, root), site, as_of)
     if out_path is not None:
         keys = [r.key for r in tel.prop_keys(export).collect()]
-        tel.widen_props(export, keys).coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+        tel.widen_props(export, keys).write.mode("overwrite").option("header", True).csv(out_path)
     return export
 
 

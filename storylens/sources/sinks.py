@@ -33,9 +33,11 @@ def with_text_timestamps(df: DataFrame) -> DataFrame:
 def write_extract(df: DataFrame, path: str, fmt: str = "json") -> None:
     """Write an extract as headered CSV or as JSON records with text timestamps.
 
-    The extract is a bounded page, so it is written as one file.
+    Part files follow the row order of ``df``; a page cut by a limit is a single
+    partition already, so small extracts come out as one file without funnelling
+    large ones through one task.
     """
-    out = with_text_timestamps(df).coalesce(1)
+    out = with_text_timestamps(df)
     if fmt == "csv":
         out.write.mode("overwrite").option("header", True).csv(path)
     elif fmt == "json":
