@@ -247,27 +247,30 @@ storied as (
   select v.*, c.story_title, c.status as story_status, c.deleted_date as story_deleted_date
   from visited v
   left join catalog c on c.story_id = v.story_id and c.status in ('active', 'deleted')
+),
+enriched_events as (
+  select
+    "timestamp", name, client_CountryOrRegion, user_id, session_id, label, person_hash, story_id,
+    action_type, timestamp_cet, session_date, session_key, event_hour, event_weekday,
+    event_weekday_num, visitor_division, visitor_unit, visitor_area, visitor_sector,
+    visitor_segment, visitor_function, visitor_ou_code, visitor_country, visitor_region,
+    visitor_job_title, visitor_job_family, visitor_management_level, visitor_cost_center,
+    cast(event_order as bigint) as event_order, prev_event,
+    cast(ms_since_prev_event as bigint) as ms_since_prev_event, time_since_prev_bucket,
+    cast(read_duration_sec as double) as read_duration_sec, read_next_action, read_next_story_id,
+    story_title, story_status, story_deleted_date,
+    case
+      when action_type = 'Other' then 'Other'
+      when action_type = 'Cancel' then 'Cancel'
+      when story_title is null
+           and action_type not in ('Open Form', 'Submit', 'Send Invite', 'Open Invite', 'Delete')
+        then 'No story title'
+      when story_deleted_date is not null and cast("timestamp" as date) > story_deleted_date
+        then 'Post-delete'
+      when story_id is null
+           and action_type not in ('Open Form', 'Submit', 'Send Invite', 'Open Invite', 'Delete')
+        then 'No story ID'
+    end as exclusion_reason
+  from storied
 )
-select
-  "timestamp", name, client_CountryOrRegion, user_id, session_id, label, person_hash, story_id,
-  action_type, timestamp_cet, session_date, session_key, event_hour, event_weekday,
-  event_weekday_num, visitor_division, visitor_unit, visitor_area, visitor_sector,
-  visitor_segment, visitor_function, visitor_ou_code, visitor_country, visitor_region,
-  visitor_job_title, visitor_job_family, visitor_management_level, visitor_cost_center,
-  cast(event_order as bigint) as event_order, prev_event,
-  cast(ms_since_prev_event as bigint) as ms_since_prev_event, time_since_prev_bucket,
-  cast(read_duration_sec as double) as read_duration_sec, read_next_action, read_next_story_id,
-  story_title, story_status, story_deleted_date,
-  case
-    when action_type = 'Other' then 'Other'
-    when action_type = 'Cancel' then 'Cancel'
-    when story_title is null
-         and action_type not in ('Open Form', 'Submit', 'Send Invite', 'Open Invite', 'Delete')
-      then 'No story title'
-    when story_deleted_date is not null and cast("timestamp" as date) > story_deleted_date
-      then 'Post-delete'
-    when story_id is null
-         and action_type not in ('Open Form', 'Submit', 'Send Invite', 'Open Invite', 'Delete')
-      then 'No story ID'
-  end as exclusion_reason
-from storied
+select * from enriched_events

@@ -18,6 +18,7 @@ from storylens.functions.timestamps import has_fraction, parse_export_timestamp
 from storylens.operators import enrich as ops
 from storylens.operators import merge as merge_ops
 from storylens.operators import quality
+from storylens.plans.reference import over_enriched
 from storylens.plans.warehouse import ENRICHED_COLUMNS, Warehouse
 from storylens.sources import manifest
 from storylens.sources.sinks import write_extract
@@ -240,3 +241,48 @@ select user_id, session_id, cp_gpn,
        sha256(case when length(t) < 8 then lpad(t, 8, '0') else t end) as person_hash
 from g
 """
+
+# Reference SQL of the enrichment jobs, read over the enriched fact's
+# table expressions (see ``storylens.plans.reference``).
+ENRICH_EVENTS_SQL = over_enriched(
+    "select * exclude (exclusion_reason) from enriched_events"
+)
+
+TAG_EXCLUSIONS_SQL = over_enriched("""
+select "timestamp", user_id, session_key, label, story_id, action_type, exclusion_reason
+from enriched_events
+""")
+
+PUBLISH_EVENTS_SQL = over_enriched("""
+select "timestamp", user_id, session_id, label, person_hash, story_id, action_type,
+       session_date, session_key, event_hour, event_weekday_num, visitor_division,
+       visitor_region, read_duration_sec, read_next_action, story_title
+from published
+""")
+
+LOCAL_TIME_SESSIONS_SQL = over_enriched("""
+select "timestamp", user_id, session_id, timestamp_cet, session_date, event_hour,
+       event_weekday, event_weekday_num, session_key
+from enriched_events
+""")
+
+SEQUENCE_SESSION_EVENTS_SQL = over_enriched("""
+select session_key, "timestamp", label, event_order, prev_event, ms_since_prev_event,
+       time_since_prev_bucket, read_duration_sec, read_next_action, read_next_story_id
+from enriched_events
+""")
+
+PSEUDONYMIZE_EVENTS_SQL = over_enriched("""
+select "timestamp", user_id, session_id, name, CP_Link_label, sha256(
+         case when length(nullif(regexp_replace(trim(CP_GPN), '\\.0$', ''), '')) < 8
+              then lpad(nullif(regexp_replace(trim(CP_GPN), '\\.0$', ''), ''), 8, '0')
+              else nullif(regexp_replace(trim(CP_GPN), '\\.0$', ''), '') end) as person_hash,
+       sha256(CP_GPN) as CP_Person_Hash
+from merged
+""")
+
+MERGE_EXPORT_FILES_SQL = over_enriched("""
+select source_file, "timestamp", name, client_CountryOrRegion, user_id, session_id, CP_GPN,
+       CP_Email, CP_Link_label, CP_Link_Type, CP_PageURL, CP_ContentType
+from merged
+""")
