@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storylens.operators import explore, quality
+from storylens import settings
+from storylens.plans.reference import over_enriched
 from storylens.plans.warehouse import Warehouse
 
 
@@ -103,3 +105,114 @@ def top_n_daily_series(spark: SparkSession, root: str) -> DataFrame:
 def top_story_per_division(spark: SparkSession, root: str) -> DataFrame:
     """The most-read story of each division."""
     return explore.top_story_per_division(_all(spark, root))
+
+
+# Reference SQL of the audit jobs over the enriched fact's table expressions
+# (see ``storylens.plans.reference``); tests compare the jobs with it.
+EXCLUSION_SUMMARY_SQL = over_enriched("""
+select coalesce(exclusion_reason, 'Reported') as reason, count(*) as events,
+       coalesce(count(*) * 100.0 / nullif((select count(*) from enriched_events), 0), 0) as pct,
+       count(distinct story_id) as stories, count(distinct person_hash) as people
+from enriched_events group by exclusion_reason
+union all
+select 'Total', count(*), case when count(*) > 0 then 100.0 else 0.0 end,
+       count(distinct story_id), count(distinct person_hash)
+from enriched_events
+""")
+
+EXCLUSION_DETAIL_SQL = over_enriched("""
+select e.exclusion_reason as reason, coalesce(e.story_id, '(none)') as story_id, e.action_type,
+       count(*) as events, count(distinct e.person_hash) as people,
+       min(e."timestamp") as first_seen, max(e."timestamp") as last_seen,
+       any_value(c.story_title) as story_title, any_value(c.status) as status,
+       any_value(c.created) as created, any_value(c.deleted_date) as deleted_date,
+       any_value(c.approved) as approved
+from enriched_events e left join catalog c on c.story_id = e.story_id
+where e.exclusion_reason is not null
+group by e.exclusion_reason, coalesce(e.story_id, '(none)'), e.action_type
+""")
+
+ORG_COVERAGE_SQL = over_enriched("""
+select k.category, coalesce(n.events, 0) as events,
+       coalesce(coalesce(n.events, 0) * 100.0 / nullif((select count(*) from enriched_events), 0), 0) as pct
+from (values ('person and division'), ('person only'), ('no person')) k(category)
+left join (
+  select case when person_hash is not null and visitor_division is not null then 'person and division'
+              when person_hash is not null then 'person only' else 'no person' end as category,
+         count(*) as events
+  from enriched_events group by 1
+) n on n.category = k.category
+""")
+
+UNMATCHED_PEOPLE_SQL = over_enriched("""
+select person_hash, count(*) as clicks, count(distinct session_key) as sessions,
+       min(session_date) as first_date, max(session_date) as last_date
+from enriched_events
+where person_hash is not null and visitor_division is null
+group by person_hash
+""")
+
+FIELD_COVERAGE_SQL = over_enriched("\nunion all\n".join(
+    f"select '{field}' as field, count({field}) as filled, count(*) - count({field}) as missing, "
+    f"coalesce(count({field}) * 100.0 / nullif(count(*), 0), 0) as fill_pct from enriched_events"
+    for field in ("person_hash", "story_id", "story_title", *settings.VISITOR_COLUMNS)
+))
+
+TOP_STORIES_BY_READS_SQL = over_enriched("""
+select cast(rank as integer) as rank, story_id, story_title, reads, readers
+from (
+  select row_number() over (order by count(*) desc, story_id) as rank, story_id,
+         max(story_title) as story_title, count(*) as reads,
+         count(distinct person_hash) as readers
+  from published where action_type = 'Read' and story_id is not null
+  group by story_id
+)
+where rank <= 20
+""")
+
+TOP_STORY_PER_DIVISION_SQL = over_enriched("""
+with per as (
+  select visitor_division, story_id, count(*) as reads
+  from enriched_events
+  where action_type = 'Read' and story_id is not null and visitor_division is not null
+  group by visitor_division, story_id
+  qualify row_number() over (partition by visitor_division order by count(*) desc, story_id) = 1
+)
+select d.visitor_division, per.story_id, per.reads
+from (select distinct visitor_division from enriched_events) d
+left join per on per.visitor_division = d.visitor_division
+""")
+
+UNCLASSIFIED_LABELS_SQL = over_enriched("""
+select coalesce(label, '(NULL)') as label, count(*) as events, count(distinct person_hash) as people
+from enriched_events where action_type = 'Other'
+group by label
+""")
+
+LATEST_UNMATCHED_EVENTS_SQL = over_enriched("""
+select person_hash, cast(rn as integer) as rn, "timestamp", label, action_type, session_key
+from (
+  select *, row_number() over (partition by person_hash
+                               order by "timestamp" desc, label asc nulls first, session_key) as rn
+  from enriched_events
+  where person_hash is not null and "timestamp" is not null and visitor_division is null
+)
+where rn <= 3
+""")
+
+LOOKUP_MATCH_AUDIT_SQL = over_enriched("""
+select e.story_id, count(*) as events, bool_or(c.story_id is not null) as in_catalog,
+       bool_or(c.story_title is not null) as has_title,
+       case when bool_or(c.story_title is not null) then 'OK' else 'MISS' end as status
+from enriched_events e left join catalog c on c.story_id = e.story_id
+where e.story_id is not null
+group by e.story_id
+""")
+
+SNAPSHOT_PROFILE_SQL = over_enriched("""
+select count(*) as "rows", count(distinct person) as people,
+       count(distinct snapshot_year * 100 + snapshot_month) as snapshots,
+       min(printf('%04d-%02d', snapshot_year, snapshot_month)) as first_month,
+       max(printf('%04d-%02d', snapshot_year, snapshot_month)) as last_month
+from snap_rows
+""")

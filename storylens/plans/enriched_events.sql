@@ -212,6 +212,7 @@ authors as (
 refreshed as (
   select l.story_id,
     coalesce(l.Story_Title, t.lookup_title) as story_title,
+    cast(try_strptime(l.Created, ['%Y-%m-%dT%H:%M:%SZ', '%d/%m/%Y %H:%M', '%d/%m/%Y', '%Y-%m-%d']) as date) as created,
     case when l.list_date < x.newest_list_date then 'deleted'
          when try_cast(l.Status_Id as integer) = 1 then 'active'
          when try_cast(l.Status_Id as integer) = 2 then 'deleted'
@@ -234,7 +235,7 @@ deletes as (
   group by story_id
 ),
 catalog as (
-  select r.story_id, r.story_title,
+  select r.story_id, r.story_title, r.created, r.status = 'active' as approved,
     case when r.status <> 'active' and d.story_id is not null
               and (r.status <> 'deleted' or r.deleted_date is null or r.deleted_date > d.first_delete)
          then 'deleted' else r.status end as status,

@@ -286,3 +286,22 @@ select source_file, "timestamp", name, client_CountryOrRegion, user_id, session_
        CP_Email, CP_Link_label, CP_Link_Type, CP_PageURL, CP_ContentType
 from merged
 """)
+
+PARSE_EXPORT_TIMESTAMPS_SQL = over_enriched("""
+select source_file, timestamp_utc as raw, ts as "timestamp",
+       case when ts is not null then epoch_us(ts) % 1000000 <> 0 end as has_fraction
+from parsed
+""")
+
+TIMESTAMP_PRECISION_SQL = over_enriched("""
+select source_file, count(*) as "rows", count(ts) as parsed,
+       count(*) filter (where epoch_us(ts) % 1000000 <> 0) as with_fraction,
+       count(ts) > 0 and count(*) filter (where epoch_us(ts) % 1000000 <> 0) = 0 as whole_seconds_only
+from parsed group by source_file
+""")
+
+ORDER_INPUT_FILES_SQL = over_enriched("""
+select f.file_name, f.date_suffix, cast(o.load_order as integer) as load_order,
+       o.load_order = max(o.load_order) over () as is_latest
+from files f join ordered_files o on o.file_name = f.file_name
+""")
