@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storylens import settings
 from storylens.operators import telemetry as tel
-from storylens.plans.warehouse import read_input
+from storylens.plans.warehouse import read_input, spread_rows
 from storylens.session import prepare_session
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
-    return read_input(spark, root, "telemetry_events")
+    return spread_rows(read_input(spark, root, "telemetry_events"))
 
 
 def extract_dimensions(spark: SparkSession, root: str) -> DataFrame:

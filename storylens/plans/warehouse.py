@@ -55,6 +55,20 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer splits.
+
+    Row-local work after a scan (decoding JSON property bags) runs in the scan's
+    tasks. Large inputs arrive in many splits and come back unchanged; an input
+    stored as a few large row groups would leave most cores idle, so it gets one
+    round-robin exchange first. Counting splits plans the scan without running it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def materialize(spark: SparkSession, df: DataFrame, label: str,
                 partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in a new checkpoint-folder path and read it back."""
@@ -103,7 +117,8 @@ class Warehouse:
     # Raw event table -----------------------------------------------------
     def merged(self) -> DataFrame:
         def build():
-            df = merge_export_files(self.table("export_rows"), self.table("export_files"))
+            rows = spread_rows(self.table("export_rows"))
+            df = merge_export_files(rows, self.table("export_files"))
             return materialize(self.spark, df, "merged")
         return self._once("merged", build)
 
