@@ -6,7 +6,7 @@ organisation join and the session window shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylens import settings
@@ -122,30 +122,84 @@ def enrich_org_asof(ev: DataFrame, org: DataFrame, fields=settings.ORG_FIELDS) -
         *visitor,
     )
     month = month_index(F.col("timestamp"))
-    ev = ev.withColumn("_month", month)
+    # Events without a person match no range. Their join key is spread over
+    # hash-derived values no range carries, so they do not all shuffle into the
+    # partition of the NULL key.
+    spread = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*ev.columns), F.lit(4096)).cast("string"))
+    ev = ev.withColumns({"_month": month, "_person": F.coalesce(F.col("gpn"), spread)})
     cond = (
-        (F.col("gpn") == F.col("_gpn"))
+        (F.col("_person") == F.col("_gpn"))
         & (F.col("_month") >= F.col("_lo"))
         & (F.col("_month") < F.col("_hi"))
     )
-    return ev.join(ranges, cond, "left").drop("_gpn", "_lo", "_hi", "_month")
+    return ev.join(ranges, cond, "left").drop("_person", "_gpn", "_lo", "_hi", "_month")
+
+
+def _order_struct(order_cols: list[str]) -> Column:
+    # Struct comparison puts NULL fields first, as the ascending NULLS FIRST order does.
+    return F.struct(*[F.col(c) for c in order_cols])
 
 
 def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
-                    tie_break: tuple[str, ...] = ()) -> DataFrame:
+                    tie_break: tuple[str, ...] = (),
+                    slice_sec: int = settings.SESSION_SLICE_SEC) -> DataFrame:
     """Adds order, previous event, gaps, gap bucket and read dwell within each session.
 
     Rows order by timestamp then label (NULLs first) and then ``tie_break``
     columns. Dwell is the capped time to the next event of the session, only on
     reads; a read that ends the session has no dwell.
+
+    A session may be very large (a shared kiosk account), and a window never
+    splits its partition, so the window runs per (session, time slice of
+    ``slice_sec`` seconds) and the slices are stitched together: a per-slice
+    summary (row count, first and last row) gives each slice its row offset and
+    the neighbouring rows across its edges. A session spans one local day, so it
+    splits into at most 86,400 / ``slice_sec`` parts; summaries hold one row per
+    slice, not per event. Sessions with NULL timestamps form one slice.
     """
-    order = [F.col("timestamp").asc_nulls_first(), F.col("label").asc_nulls_first()]
-    order += [F.col(c).asc_nulls_first() for c in tie_break]
-    w = Window.partitionBy("session_key").orderBy(*order)
+    order_cols = ["timestamp", "label", *tie_break]
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    ev = ev.withColumn(
+        "_slice",
+        F.coalesce(F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(slice_sec)), F.lit(-1)).cast("bigint"),
+    )
+    part = ["session_key", "_slice"]
+    w = Window.partitionBy(*part).orderBy(*order)
+    local = ev.withColumns({
+        "_pos": F.row_number().over(w),
+        "_prev_ts": F.lag("timestamp").over(w),
+        "_prev_name": F.lag("name").over(w),
+        "_next_ts": F.lead("timestamp").over(w),
+        "_next_action": F.lead("action_type").over(w),
+        "_next_story": F.lead("story_id").over(w),
+        "_has_next": F.lead(F.lit(1)).over(w).isNotNull(),
+    })
+
+    key = _order_struct(order_cols)
+    slices = ev.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.struct("timestamp", "name"), key).alias("_last"),
+        F.min_by(F.struct("timestamp", "action_type", "story_id"), key).alias("_first"),
+    )
+    ws = Window.partitionBy("session_key").orderBy("_slice")
+    edges = slices.select(
+        *part,
+        F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+        F.lag("_last").over(ws).alias("_before"),
+        F.lead("_first").over(ws).alias("_after"),
+    )
+    seq = local.join(edges, part, "left")
+
+    at_start = F.col("_pos") == 1
+    prev_ts = F.when(at_start, F.col("_before.timestamp")).otherwise(F.col("_prev_ts"))
+    prev_name = F.when(at_start, F.col("_before.name")).otherwise(F.col("_prev_name"))
+    has_next = F.col("_has_next") | F.col("_after").isNotNull()
+    next_ts = F.when(F.col("_has_next"), F.col("_next_ts")).otherwise(F.col("_after.timestamp"))
+    next_action = F.when(F.col("_has_next"), F.col("_next_action")).otherwise(F.col("_after.action_type"))
+    next_story = F.when(F.col("_has_next"), F.col("_next_story")).otherwise(F.col("_after.story_id"))
+
     ms = F.unix_millis(F.col("timestamp"))
-    prev_ts = F.lag("timestamp").over(w)
-    next_ts = F.lead("timestamp").over(w)
-    has_next = F.lead(F.lit(1)).over(w).isNotNull()
     gap = ms - F.unix_millis(prev_ts)
     bucket = F.when(prev_ts.isNull(), F.lit(settings.FIRST_EVENT_BUCKET))
     for label, upper in settings.GAP_BUCKETS:
@@ -153,10 +207,9 @@ def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
     is_read = F.col("action_type") == "Read"
     to_next = F.unix_millis(next_ts) - ms
     dwell = F.least(to_next / F.lit(1000.0), F.lit(float(cap_sec)))
-    next_action = F.lead("action_type").over(w)
-    return ev.withColumns({
-        "event_order": F.row_number().over(w).cast("bigint"),
-        "prev_event": F.lag("name").over(w),
+    out = seq.withColumns({
+        "event_order": (F.col("_offset") + F.col("_pos")).cast("bigint"),
+        "prev_event": prev_name,
         "prev_timestamp": prev_ts,
         "ms_since_prev_event": gap.cast("bigint"),
         "sec_since_prev_event": (gap / F.lit(1000.0)).cast("double"),
@@ -168,8 +221,10 @@ def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
             .when(next_action.isNull(), F.lit(settings.UNKNOWN_NEXT))
             .otherwise(next_action),
         ),
-        "read_next_story_id": F.when(is_read, F.lead("story_id").over(w)),
+        "read_next_story_id": F.when(is_read, next_story),
     })
+    return out.drop("_slice", "_pos", "_prev_ts", "_prev_name", "_next_ts", "_next_action",
+                    "_next_story", "_has_next", "_offset", "_before", "_after")
 
 
 def drop_identifiers(ev: DataFrame) -> DataFrame:

@@ -58,6 +58,8 @@ FIRST_EVENT_BUCKET = "First Event"
 
 # Longest dwell credited to one read, in seconds.
 READ_DWELL_CAP_SEC = 300.0
+# Width of the time slices a session is sequenced in (see enrich.sequence_events).
+SESSION_SLICE_SEC = 60
 SESSION_END = "(session end)"
 UNKNOWN_NEXT = "(unknown)"
 

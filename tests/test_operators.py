@@ -214,3 +214,35 @@ def test_reconcile_deletions(spark):
     assert (got["a"].deleted_date, got["a"].deleted_by) == (dt.date(2026, 2, 10), "p1")
     assert (got["b"].status, got["b"].deleted_date) == ("active", None)
     assert (got["c"].status, got["c"].deleted_date, got["c"].deleted_by) == ("deleted", dt.date(2026, 2, 11), None)
+
+
+def test_sliced_sequence_equals_one_window(spark):
+    # One busy session (as a shared kiosk account produces) spread over several
+    # minutes, with equal timestamps and events exactly on slice edges; slicing
+    # it finely must give the same sequence as a single window over the session.
+    rnd = random.Random(7)
+    t0 = dt.datetime(2026, 3, 3, 9, 0, 0)
+    labels = ["15Read", "15Like", "16Read", "close", "Submit", None, "17Read"]
+    rows = []
+    for i in range(400):
+        offset = rnd.choice([0, 60, 120, 59.999, rnd.uniform(0, 600)])
+        rows.append((t0 + dt.timedelta(seconds=offset), "click_event", "kiosk", "s1",
+                     rnd.choice(labels)))
+    rows += [(t0 + dt.timedelta(seconds=5), "click_event", "u2", "s2", "18Read"),
+             (None, "click_event", "kiosk", "s1", "15Read"),
+             (None, "click_event", "kiosk", "s1", "19Read")]
+    ev = spark.createDataFrame(rows, EVENT_DDL)
+    ev = ops.add_local_time(ops.classify_labels(ev))
+    cols = ["session_key", "event_order", "timestamp", "label", "prev_event",
+            "ms_since_prev_event", "time_since_prev_bucket", "read_duration_sec",
+            "read_next_action", "read_next_story_id"]
+
+    def run(slice_sec):
+        out = ops.sequence_events(ev, tie_break=("name",), slice_sec=slice_sec)
+        return sorted(tuple(r) for r in out.select(*cols).collect())
+
+    whole = run(2 * 86_400)
+    assert run(60) == whole
+    assert run(1) == whole
+    orders = [r[1] for r in whole if r[0].endswith("kiosk_s1") and not r[0].startswith("_")]
+    assert sorted(orders) == list(range(1, 401))
