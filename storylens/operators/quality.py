@@ -9,6 +9,7 @@ from storylens import settings
 from storylens.functions.identity import normalize_gpn
 from storylens.functions.measures import distinct_people, pct
 from storylens.functions.timestamps import has_fraction, parse_export_timestamp
+from storylens.operators.ranking import top_n_per_group
 
 
 def exclusion_summary(ev: DataFrame) -> DataFrame:
@@ -121,9 +122,9 @@ def id_format_profile(merged: DataFrame, samples: int = 5) -> DataFrame:
         F.sum("events").cast("bigint").alias("events"),
         F.count(F.lit(1)).alias("distinct_ids"),
     )
-    # Samples come from a per-length top-k window over distinct ids, never from a full list.
-    w = Window.partitionBy("id_length").orderBy("CP_GPN")
-    first = ids.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= samples)
+    # Samples come from a per-length top-k over distinct ids, never from a full list.
+    first = top_n_per_group(ids.select("id_length", "CP_GPN"), ["id_length"],
+                            [F.col("CP_GPN").asc()], samples)
     sample = first.groupBy("id_length").agg(
         F.sort_array(F.collect_list("CP_GPN")).alias("samples"))
     return per_len.join(sample, "id_length", "left").select(
@@ -179,13 +180,10 @@ def latest_unmatched_events(ev: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` latest events of each person without organisation data."""
     rows = ev.filter(F.col("person_hash").isNotNull() & F.col("timestamp").isNotNull()
                      & F.col("visitor_division").isNull())
-    w = Window.partitionBy("person_hash").orderBy(
-        F.col("timestamp").desc(), F.col("label").asc_nulls_first(), F.col("session_key").asc())
-    return (
-        rows.withColumn("rn", F.row_number().over(w).cast("int"))
-        .filter(F.col("rn") <= n)
-        .select("person_hash", "rn", "timestamp", "label", "action_type", "session_key")
-    )
+    rows = rows.select("person_hash", "timestamp", "label", "action_type", "session_key")
+    order = [F.col("timestamp").desc(), F.col("label").asc_nulls_first(), F.col("session_key").asc()]
+    return top_n_per_group(rows, ["person_hash"], order, n).select(
+        "person_hash", "rn", "timestamp", "label", "action_type", "session_key")
 
 
 def story_display_labels(ev: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -300,6 +300,13 @@ select source_file, count(*) as "rows", count(ts) as parsed,
 from parsed group by source_file
 """)
 
+ID_FORMAT_PROFILE_SQL = over_enriched("""
+select cast(length(CP_GPN) as integer) as id_length, cast(sum(events) as bigint) as events,
+       count(*) as distinct_ids, list_slice(list_sort(list(CP_GPN)), 1, 5) as samples
+from (select CP_GPN, count(*) as events from merged where CP_GPN is not null group by CP_GPN)
+group by length(CP_GPN)
+""")
+
 ORDER_INPUT_FILES_SQL = over_enriched("""
 select f.file_name, f.date_suffix, cast(o.load_order as integer) as load_order,
        o.load_order = max(o.load_order) over () as is_latest

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storylens.operators import catalog as cat_ops
 from storylens.operators import enrich as ops
 from storylens.operators.merge import merge_rows, upsert_stats
+from storylens.operators.ranking import top_n_per_group
 from storylens.operators.sketches import suppress_small_groups
 from storylens.operators.telemetry import redacted_export
 
@@ -246,3 +247,22 @@ def test_sliced_sequence_equals_one_window(spark):
     assert run(1) == whole
     orders = [r[1] for r in whole if r[0].endswith("kiosk_s1") and not r[0].startswith("_")]
     assert sorted(orders) == list(range(1, 401))
+
+
+def test_top_n_per_group_equals_one_window(spark):
+    # A hot group made mostly of identical copies, ties on the order column, NULL
+    # order values, a NULL group key and groups smaller than n.
+    rnd = random.Random(11)
+    rows = [("hot", 5, "a")] * 300 + [("hot", 5, "b")] * 3
+    rows += [("hot", rnd.choice([None, 1, 2, 3, 4, 5, 6]), rnd.choice(["a", "b", None]))
+             for _ in range(500)]
+    rows += [("small", 2, "x"), ("small", None, "y"), (None, 1, "z"), (None, 1, "z")]
+    df = spark.createDataFrame(rows, "g string, v int, t string")
+    order = [F.col("v").desc_nulls_last(), F.col("t").asc_nulls_first()]
+    from pyspark.sql import Window
+
+    for n in (1, 3, 7, 400):
+        got = top_n_per_group(df, ["g"], order, n, buckets=4)
+        plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+        want = plain.filter(F.col("rn") <= n)
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
