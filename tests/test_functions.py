@@ -121,3 +121,25 @@ def test_hash_depends_only_on_gpn(spark, raw, want):
     import hashlib
     got = one_col(spark, [raw]).select(person_hash(F.col("v")).alias("h")).first().h
     assert got == hashlib.sha256(want.encode()).hexdigest()
+
+
+def test_resolve_column_patterns():
+    from storylens.sources.exports import resolve_column
+    cols = [" Story ID ", "TopicKeys", "Title", "Status#Id", "e-mail"]
+    assert resolve_column(cols, ["ID", "StoryID", "Story ID"]) == " Story ID "
+    assert resolve_column(cols, ["*Keys"]) == "TopicKeys"
+    assert resolve_column(cols, ["Tit*"]) == "Title"
+    assert resolve_column(cols, ["StatusId", "status#id"]) == "Status#Id"
+    assert resolve_column(cols, ["E-Mail"]) == "e-mail"
+    assert resolve_column(cols, ["Region"]) is None
+    # The first candidate wins over a later one that matches an earlier header.
+    assert resolve_column(["b", "a"], ["a", "b"]) == "a"
+
+
+def test_sniff_delimiter():
+    from storylens.sources.exports import sniff_delimiter
+    assert sniff_delimiter("ID;Story\n1;a\n2;b\n") == ";"
+    assert sniff_delimiter("ID\tStory\n1\ta\n2\tb\n") == "\t"
+    assert sniff_delimiter("ID|Story\n1|a\n2|b\n") == "|"
+    assert sniff_delimiter("ID,Story\n1,a\n2,b\n") == ","
+    assert sniff_delimiter("justonecolumn\n") == ","
