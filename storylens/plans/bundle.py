@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,9 +57,15 @@ def write_report_bundle(spark: SparkSession, root: str, out_root: str | None = N
                            partition_by="session_date")
     pub = enriched.filter("exclusion_reason is null")
     keys = cat_ops.story_keys(wh.refreshed_catalog())
-    written = []
-    for name, table in report_tables(pub, enriched, wh.catalog(), keys, as_of).items():
+    tables = report_tables(pub, enriched, wh.catalog(), keys, as_of)
+
+    def write(name: str) -> tuple[str, str, int]:
         path = os.path.join(folder, name)
-        write_table(table, path)
-        written.append((name, path, spark.read.parquet(path).count()))
+        write_table(tables[name], path)
+        return name, path, spark.read.parquet(path).count()
+
+    # The tables are independent aggregates of the same slice; their jobs run
+    # concurrently so one table's small final stages do not leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=settings.BUNDLE_CONCURRENT_WRITES) as pool:
+        written = list(pool.map(write, tables))
     return spark.createDataFrame(written, "table string, path string, rows long")

@@ -73,6 +73,12 @@ def materialize(spark: SparkSession, df: DataFrame, label: str,
                 partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in a new checkpoint-folder path and read it back."""
     path = scratch_path(spark, label)
+    if partition_by:
+        # Without a shuffle on the partition column every task writes a file per
+        # value it holds (tasks x dates files). Rebalancing hashes rows by the
+        # column; adaptive execution then merges small partitions and splits a
+        # heavy date, so files stay near the advisory size and no date sits in one task.
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(partition_by)

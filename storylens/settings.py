@@ -58,6 +58,8 @@ FIRST_EVENT_BUCKET = "First Event"
 
 # Longest dwell credited to one read, in seconds.
 READ_DWELL_CAP_SEC = 300.0
+# Report tables a report bundle writes at the same time.
+BUNDLE_CONCURRENT_WRITES = 4
 # Hash sub-groups a top-n ranking splits each group into (see operators.ranking).
 TOP_N_BUCKETS = 64
 # Width of the time slices a session is sequenced in (see enrich.sequence_events).

@@ -118,3 +118,27 @@ def test_sketch_estimates_are_exact_for_small_groups(spark, small_root):
             assert r.est_uv == r.exact_uv, r
         else:
             assert abs(r.est_uv - r.exact_uv) <= 0.05 * r.exact_uv
+
+
+def test_report_bundle_writes_every_table(spark, small_root, warehouse, tmp_path):
+    from storylens.plans import bundle
+    from storylens import settings
+    out = str(tmp_path / "reports")
+    written = {r.table: r for r in bundle.write_report_bundle(spark, small_root, out).collect()}
+    folder = f"{out}/{settings.DEFAULT_AS_OF:%Y%m}/engagement_report_{settings.DEFAULT_AS_OF.isoformat()}"
+    assert set(written) == {
+        "executive_summary", "weekly_trend", "stories_by_author", "story_performance",
+        "key_performance", "segment_interactions", "weekday_summary", "hourly_summary",
+        "activity_heatmap", "conversion_funnels", "read_overview", "read_by_followup",
+        "read_duration_histogram", "read_followup_crosstab", "exclusion_summary",
+        "exclusion_detail", "unclassified_labels",
+    }
+    for name, direct in (("story_performance", reporting.story_performance),
+                         ("segment_interactions", reporting.segment_interactions),
+                         ("hourly_summary", reporting.hourly_summary),
+                         ("exclusion_summary", audits.exclusion_summary)):
+        assert written[name].path == f"{folder}/{name}"
+        back = spark.read.parquet(written[name].path)
+        assert written[name].rows == back.count()
+        want = direct(spark, small_root)
+        assert canon(rows_of(back.select(*want.columns))) == canon(rows_of(want))
