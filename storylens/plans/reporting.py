@@ -137,6 +137,36 @@ HOURLY_SUMMARY_SQL = over_enriched(reports.HOURLY_SUMMARY_SQL)
 STORY_STATS_SQL = over_enriched(reports.STORY_STATS_SQL)
 READ_OVERVIEW_SQL = over_enriched(reports.READ_OVERVIEW_SQL)
 
+SEGMENT_INTERACTIONS_SQL = over_enriched("""
+with ev as (select * from published where action_type in ('Read', 'Like')),
+per as (
+  select 'division' as dimension, coalesce(visitor_division, '(Unknown)') as value,
+         count(distinct person_hash) as active_visitors,
+         count(*) filter (where action_type = 'Read') as reads,
+         count(*) filter (where action_type = 'Like') as likes
+  from ev group by 2
+  union all
+  select 'region', coalesce(visitor_region, '(Unknown)'), count(distinct person_hash),
+         count(*) filter (where action_type = 'Read'), count(*) filter (where action_type = 'Like')
+  from ev group by 2
+),
+rows_and_totals as (
+  select * from per
+  union all
+  select d.dimension, 'Total', coalesce(sum(p.active_visitors), 0), coalesce(sum(p.reads), 0),
+         coalesce(sum(p.likes), 0)
+  from (values ('division'), ('region')) d(dimension) left join per p on p.dimension = d.dimension
+  group by d.dimension
+),
+everyone as (select count(distinct person_hash) as n from ev)
+select dimension, value, cast(active_visitors as bigint) as active_visitors,
+       cast(reads as bigint) as reads, cast(likes as bigint) as likes,
+       coalesce(cast(reads + likes as double) / nullif(active_visitors, 0), 0) as interactions_per_visitor,
+       coalesce(cast(likes as double) / nullif(reads, 0), 0) as like_rate,
+       coalesce(100.0 * active_visitors / nullif(n, 0), 0) as visitor_share_pct
+from rows_and_totals, everyone
+""")
+
 WEEKDAY_SUMMARY_SQL = over_enriched("""
 select event_weekday_num, any_value(event_weekday) as event_weekday, count(*) as interactions,
        count(distinct person_hash) as uv,
