@@ -160,6 +160,16 @@ def _list_drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(sorted(found), columns=["kind", "entity"])
 
 
+def _drawer(draws: dict[tuple[str, str], int], key: bytes):
+    @F.pandas_udf("string")
+    def surrogate(kinds: pd.Series, names: pd.Series) -> pd.Series:
+        return pd.Series([
+            drawn_surrogate(kind, name, draws.get((kind, name), 0), key) for kind, name in zip(kinds, names, strict=True)
+        ], dtype=object)
+
+    return surrogate
+
+
 def settle_draws(docs: DataFrame, key: bytes) -> dict[tuple[str, str], int]:
     """Number of the draw for each entity whose first surrogate another one has too."""
     listed = stored(
@@ -168,16 +178,7 @@ def settle_draws(docs: DataFrame, key: bytes) -> dict[tuple[str, str], int]:
     )
     draws: dict[tuple[str, str], int] = {}
     while True:
-        settled = dict(draws)
-
-        @F.pandas_udf("string")
-        def surrogate(kinds: pd.Series, names: pd.Series, settled=settled) -> pd.Series:
-            return pd.Series([
-                drawn_surrogate(kind, name, settled.get((kind, name), 0), key)
-                for kind, name in zip(kinds, names, strict=True)
-            ], dtype=object)
-
-        drawn = stored(listed.withColumn("surrogate", surrogate("kind", "entity")), "surrogates")
+        drawn = stored(listed.withColumn("surrogate", _drawer(dict(draws), key)("kind", "entity")), "surrogates")
         shared = drawn.groupBy("surrogate").count().where("count > 1").select("surrogate")
         order = Window.partitionBy("surrogate").orderBy("kind", "entity")
         again = (
