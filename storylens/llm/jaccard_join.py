@@ -31,6 +31,9 @@ LINK_PERCENT = 80
 SIGNATURES = 64
 #: A group of one signature with more unlinked members is split by second signatures.
 SPLIT_MEMBERS = 200
+#: Second signatures are tried within one of so many lanes; linked sets share about 17
+#: signatures or more, so two of them always fall into one lane if at least nine are shared.
+SPLIT_LANES = 8
 _SMALLEST_BAND = 4
 #: 64-bit words of the parity sketch of a set.
 _SKETCH_WORDS = 4
@@ -181,8 +184,9 @@ def _cross_pairs(members: DataFrame, labels: DataFrame, classes: DataFrame) -> D
     ).where("low < high").select("signature", "members")
     open_groups = stored(placed.join(mixed, "signature"), "open-groups")
     large = open_groups.where(F.col("members") > SPLIT_MEMBERS)
-    other = open_groups.select(F.col("signature").alias("second"), "set_key")
-    split = large.join(other, "set_key").where("signature < second").select(
+    lane = F.pmod("signature", F.lit(SPLIT_LANES)).alias("lane")
+    other = open_groups.select(F.col("signature").alias("second"), "set_key", lane)
+    split = large.select("*", lane).join(other, ["set_key", "lane"]).where("signature < second").select(
         F.xxhash64("signature", "second").alias("signature"), "set_key", "component"
     )
     groups = (
