@@ -1,7 +1,7 @@
 """Search for passages of evaluation sets in training documents.
 
 A text that holds an item with at most e edits shares at least m + 1 - q(e + 1)
-of the item's m - q + 1 character q-grams with it, on diagonals that span at most
+of the item's m - q + 1 q-grams of UTF-8 bytes with it, on diagonals that span at most
 e. Shared q-grams are counted in overlapping bands of diagonals, and bands that
 reach the bound are verified by an alignment limited to them.
 """
@@ -15,37 +15,28 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GRAM = 10
-#: Edits allowed per character of an item.
+#: Bytes of a q-gram; at most 16.
+GRAM = 12
+#: Edits allowed per byte of an item.
 EDIT_SHARE = 0.05
 #: Characters of items indexed at once; larger sets are searched in several such blocks.
 BLOCK_CHARS = 4_000_000
 _HITS = "array<struct<item_id: long, start: int, end: int, edits: int>>"
-_STEP = 0x9E3779B97F4A7C15
+_STEP, _OTHER_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _FILTER_BITS = 22
+_SPACES = bytes(32 if 9 <= code <= 13 else code for code in range(256))
 
 
-def _codes(text: str | None) -> np.ndarray:
-    """Code points with A-Z in lower case and any ASCII white space as a space."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    codes[(codes >= 65) & (codes <= 90)] += np.uint64(32)
-    codes[(codes >= 9) & (codes <= 13)] = 32
-    return codes
+def _bytes(text: str | None) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case and any ASCII white space as a space."""
+    return np.frombuffer((text or "").encode("utf-8", "replace").lower().translate(_SPACES), np.uint8)
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """Hash of each run of ``GRAM`` codes, built from runs of 1, 2, 4 ..."""
-    total, width, known = None, 1, codes * np.uint64(_STEP) + np.uint64(1)
-    taken, rest = 0, GRAM
-    size = max(0, len(codes) - GRAM + 1)
-    while rest:
-        if rest & 1:
-            part = known[taken : taken + size]
-            total = part if total is None else total * np.uint64(pow(_STEP, width, 1 << 64)) + part
-            taken += width
-        known = known[:-width] * np.uint64(pow(_STEP, width, 1 << 64)) + known[width:]
-        width, rest = width * 2, rest >> 1
-    return total ^ (total >> np.uint64(29))
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``GRAM`` bytes, from its first and its last eight."""
+    size = max(0, len(data) - GRAM + 1)
+    first, last = (np.ndarray((size,), "<u8", data.data, at, (1,)) for at in (0, GRAM - 8)) if size else ([], [])
+    return np.multiply(first, _STEP, dtype=np.uint64) + np.multiply(last, _OTHER_STEP, dtype=np.uint64)
 
 
 def align(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
@@ -60,11 +51,11 @@ def align(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Character q-grams of a block of items, for one search over many texts."""
+    """The q-grams of a block of items, for one search over many texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [item_id for item_id, _ in items]
-        self.items = [_codes(text) for _, text in items]
+        self.items = [_bytes(text) for _, text in items]
         grams = [_grams(item) for item in self.items]
         all_grams = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(all_grams, kind="stable")
@@ -74,17 +65,19 @@ class ItemIndex:
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.known[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
         lengths = np.array([len(item) for item in self.items], int)
-        self.edits = (lengths * EDIT_SHARE).astype(int)
+        self.edits = np.maximum(0, np.minimum((lengths * EDIT_SHARE).astype(int), (lengths + 1) // GRAM - 2))
         self.least = np.maximum(1, lengths + 1 - GRAM * (self.edits + 1))
 
     def search(self, text: str | None) -> list[dict]:
         """Items that occur in ``text`` within their edit budget, with code point spans."""
-        codes = _codes(text)
-        if len(codes) < GRAM or not len(self.grams):
+        data = _bytes(text)
+        if len(data) < GRAM or not len(self.grams):
             return []
-        grams = _grams(codes)
+        grams = _grams(data)
         at = np.flatnonzero(self.known[grams >> np.uint64(64 - _FILTER_BITS)])
         first = np.searchsorted(self.grams, grams[at], "left")
+        same = self.grams[np.minimum(first, len(self.grams) - 1)] == grams[at]
+        at, first = at[same], first[same]
         count = np.searchsorted(self.grams, grams[at], "right") - first
         total = int(count.sum())
         if not total:
@@ -99,13 +92,13 @@ class ItemIndex:
         for item, low in bands[:, shared >= self.least[bands[0]]].T:
             budget, pattern = int(self.edits[item]), self.items[item]
             start = max(0, int(low) * (budget + 1) - budget)
-            region = codes[start : int(low + 2) * (budget + 1) + len(pattern) + budget]
-            edits, end = align(pattern, region)
+            region = data[start : int(low + 2) * (budget + 1) + len(pattern) + budget]
+            whole = region.tobytes().find(pattern.tobytes())
+            edits, end = align(pattern, region) if whole < 0 else (0, whole + len(pattern))
             if edits <= budget:
-                _, back = align(pattern[::-1], region[:end][::-1])
-                found[self.ids[item], start + end] = {
-                    "item_id": self.ids[item], "start": start + end - back, "end": start + end, "edits": edits
-                }
+                back = align(pattern[::-1], region[:end][::-1])[1] if edits else len(pattern)
+                before, upto = (len(data[:at].tobytes().decode(errors="ignore")) for at in (start + end - back, start + end))
+                found[self.ids[item], upto] = {"item_id": self.ids[item], "start": before, "end": upto, "edits": edits}
         return list(found.values())
 
 
