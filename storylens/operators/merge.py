@@ -26,11 +26,11 @@ MERGED_COLUMNS = (
 )
 
 
-def canonical_export_rows(rows: DataFrame) -> DataFrame:
+def canonical_export_rows(rows: DataFrame, *kept: str) -> DataFrame:
     """Export rows with a parsed ``timestamp`` and lower-case id column names.
 
     Columns missing from an export are added as NULL text so files with
-    different headers align by name.
+    different headers align by name. Columns named in ``kept`` stay as they are.
     """
     present = {c.lower(): c for c in rows.columns}
     out = []
@@ -41,7 +41,7 @@ def canonical_export_rows(rows: DataFrame) -> DataFrame:
             out.append(F.col(present[name.lower()]).cast("string").alias(name))
         else:
             out.append(F.lit(None).cast("string").alias(name))
-    return rows.select(*out)
+    return rows.select(*out, *kept)
 
 
 def key_complete(cols=MERGE_KEY):

@@ -1,15 +1,15 @@
 """Incremental refresh of a stored event warehouse from an export folder.
 
-``refresh_store(spark, root, store)`` loads the export files that are new or
-changed since the store's manifest, merges them into the stored raw event table,
-re-enriches only the reporting dates their rows touch, and rewrites those
-``session_date`` partitions of the enriched and published tables. A catalog that
-changed since the last run re-enriches every date. The manifest is written last,
-so a failed run is simply run again.
-
-Store layout (all Parquet): ``merged`` (partitioned by UTC ``event_date``),
-``catalog``, ``enriched`` and ``published`` (partitioned by ``session_date``) and
-``manifest``.
+``refresh_store`` takes the rows of new and changed export files into the store,
+merges all stored rows, and enriches again only the days whose merged rows differ
+from before. A changed catalog or organisation history reaches every day. So a
+refresh ends where a full rebuild would: events that a corrected file lost
+disappear, and older files' copies of them return. The manifest is written last, so
+a failed run is simply run again.
+
+Store layout (all Parquet): ``rows`` (as exported, by ``source_file``), ``files``,
+``merged``, ``enriched`` and ``published`` (by local ``session_date``), ``catalog``,
+``organisation``, ``exclusions`` (the audit) and ``manifest``.
 """
 
 from __future__ import annotations
@@ -20,16 +20,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylens import settings
+from storylens.functions.timestamps import to_local
 from storylens.operators import catalog as cat_ops
 from storylens.operators import enrich as ops
+from storylens.operators import quality
 from storylens.operators.merge import MERGED_COLUMNS, canonical_export_rows, merge_rows, with_load_order
-from storylens.functions.timestamps import to_local
-from storylens.plans.warehouse import ENRICHED_COLUMNS, SEQUENCE_TIE_BREAK, materialize, read_input
-from storylens.session import prepare_session
+from storylens.plans.warehouse import ENRICHED_COLUMNS, enrich_base, materialize, read_input
+from storylens.session import prepare_session, scratch_path
 from storylens.sources import manifest as mf
-from storylens.sources.sinks import write_table
+from storylens.sources.sinks import replace_partitions, write_table
 
 MANIFEST_SCHEMA = "filename string, file_hash string, row_count bigint, processed_at timestamp, date_suffix date"
+# Schemas that stand in for tables a folder may lack.
+ORG_SCHEMA = "gpn string, snapshot_year int, snapshot_month int, e_mail_address string, " + ", ".join(
+    f"{name} string" for name in dict.fromkeys(source for source, _ in (*settings.ORG_FIELDS, *settings.AUTHOR_FIELDS)))
+STORY_LIST_SCHEMA = (
+    "ID string, Story string, Story_Title string, Status_Id string, TopicKeys string, Email string, Division string,"
+    " Region string, Department string, JobTitle string, Created string, Modified string, list_date date"
+)
+STORED_COLUMNS = (
+    "timestamp", "user_id", "session_id", "label", "person_hash", "story_id", "action_type", "session_date", "session_key",
+    "event_hour", "event_weekday_num", "visitor_division", "visitor_region", "read_duration_sec", "read_next_action", "story_title",
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,22 +51,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _stored(spark: SparkSession, store: str, name: str, schema: str | None = None) -> DataFrame | None:
+def _stored(spark: SparkSession, store: str, name: str, schema) -> DataFrame:
     path = os.path.join(store, name)
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema) if schema else None
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _input(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    present = _exists(spark, os.path.join(root, f"{name}.parquet"))
+    return read_input(spark, root, name) if present else spark.createDataFrame([], schema)
 
 
-def enrich_base(merged: DataFrame, org: DataFrame) -> DataFrame:
-    """Identity, action, local time, session sequence and organisation columns."""
-    ev = merged.withColumn("label", F.col("CP_Link_label"))
-    ev = ops.add_identity(ev)
-    ev = ops.classify_labels(ev)
-    ev = ops.add_local_time(ev)
-    ev = ops.sequence_events(ev, tie_break=SEQUENCE_TIE_BREAK)
-    ev = ops.enrich_org_asof(ev, org)
-    return ops.drop_identifiers(ev)
+def _fingerprints(df: DataFrame, day: str | None = None) -> DataFrame:
+    """Row count and order-free hash of the rows, per value of ``day`` if given."""
+    hashed = df.select(F.col(day).alias("day") if day else F.lit(None).alias("day"), F.xxhash64(*sorted(df.columns)).alias("h"))
+    return hashed.groupBy("day").agg(F.count("*").alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("h"))
+
+
+def _differ(one: DataFrame, two: DataFrame) -> bool:
+    return _fingerprints(one).drop("day").collect() != _fingerprints(two).drop("day").collect()
 
 
 def delete_clicks(merged: DataFrame) -> DataFrame:
@@ -63,67 +78,88 @@ def delete_clicks(merged: DataFrame) -> DataFrame:
                                                               "person_hash")
 
 
-def refresh_store(spark: SparkSession, root: str, store: str,
-                  processed_at: _dt.datetime | None = None) -> DataFrame:
-    """Load new and changed export files into ``store``; returns the updated manifest."""
+def refresh_store(spark: SparkSession, root: str, store: str, processed_at: _dt.datetime | None = None,
+                  full: bool = False, force_files: tuple[str, ...] = (), files: DataFrame | None = None) -> DataFrame:
+    """Bring ``store`` up to date with the folder ``root``; returns the updated manifest.
+
+    Files already loaded with the same hash are skipped, except those named in
+    ``force_files``. ``full`` rebuilds from the folder alone. ``files`` (``file_name``)
+    restricts the run to some of the listed files.
+    """
     prepare_session(spark)
-    listing = read_input(spark, root, "export_files")
-    old_manifest = _stored(spark, store, "manifest", MANIFEST_SCHEMA)
-    to_load = mf.detect_changed_files(listing, old_manifest).filter("to_load").select(
-        F.col("file_name").alias("source_file"))
-
-    if to_load.limit(1).count() == 0:
-        return old_manifest
-    rows = read_input(spark, root, "export_rows")
-    incoming = canonical_export_rows(rows.join(to_load, "source_file", "left_semi"))
-    previous = _stored(spark, store, "merged")
-    if previous is None:
-        previous = spark.createDataFrame([], incoming.schema).withColumn("event_date", F.lit(None).cast("date"))
-    replaced = previous.join(to_load, "source_file", "left_semi")
-
-    # UTC dates holding new or replaced rows; the merge key contains the
-    # timestamp, so merging stays inside one date.
-    touched_utc = materialize(spark, incoming.select(F.to_date("timestamp").alias("event_date"))
-                              .unionByName(replaced.select("event_date")).distinct(), "touched-dates")
-    local_day = F.to_date(to_local(F.col("timestamp")))
-    replaced_dates = materialize(spark, replaced.select(local_day.alias("session_date")).distinct(),
-                                 "replaced-dates")
-    kept = previous.join(touched_utc, previous["event_date"].eqNullSafe(touched_utc["event_date"]),
-                         "left_semi").join(to_load, "source_file", "left_anti").select(*MERGED_COLUMNS)
-    merged_part = merge_rows(with_load_order(kept.unionByName(incoming.select(*MERGED_COLUMNS)), listing))
-    merged_part = materialize(spark, merged_part.select(*MERGED_COLUMNS)
-                              .withColumn("event_date", F.to_date("timestamp")), "merged-part")
-    write_table(merged_part, os.path.join(store, "merged"), "event_date", touched_only=True)
-    merged = spark.read.parquet(os.path.join(store, "merged")).select(*MERGED_COLUMNS)
-
-    org = read_input(spark, root, "org_snapshots")
+    listing, exported = read_input(spark, root, "export_files"), read_input(spark, root, "export_rows")
+    if files is not None:
+        listing = listing.join(files, "file_name", "left_semi")
+        exported = exported.join(files, exported["source_file"] == files["file_name"], "left_semi")
+    empty_manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
+    old_manifest = empty_manifest if full else _stored(spark, store, "manifest", MANIFEST_SCHEMA)
+    old_manifest = materialize(spark, old_manifest, "old-manifest")
+    skipped = mf.detect_changed_files(listing, old_manifest).where(~F.col("to_load")).where(
+        ~F.col("file_name").isin(*force_files)).select(F.col("file_name").alias("source_file"))
+    incoming = canonical_export_rows(exported.join(skipped, "source_file", "left_anti"))
+    loaded = listing.select(F.col("file_name").alias("source_file")).join(skipped, "source_file", "left_anti")
+    rows_path = os.path.join(store, "rows")
+    if full:
+        write_table(incoming, rows_path, "source_file")
+    else:
+        replace_partitions(incoming, rows_path, "source_file", loaded)
+    known = listing.select("file_name", "modified_at")
+    if not full:
+        known = known.unionByName(_stored(spark, store, "files", known.schema).join(known, "file_name", "left_anti"))
+    known = materialize(spark, known, "files")
+    write_table(known, os.path.join(store, "files"))
+
+    all_rows = _stored(spark, store, "rows", incoming.schema)
+    merged = merge_rows(with_load_order(all_rows, known)).select(*MERGED_COLUMNS)
+    merged = materialize(spark, merged.withColumn("session_date", F.to_date(to_local(F.col("timestamp")))), "merged")
+    before = _fingerprints(_stored(spark, store, "merged", merged.schema), "session_date").alias("before")
+    now = _fingerprints(merged, "session_date").alias("now")
+    same = F.struct("before.n", "before.h").eqNullSafe(F.struct("now.n", "now.h"))
+    days = now.join(before, F.col("now.day").eqNullSafe(F.col("before.day")), "full").where(~same).select(
+        F.coalesce("now.day", "before.day").alias("session_date"))
+    days = materialize(spark, days, "changed-days")
+
+    org = _input(spark, root, "org_snapshots", ORG_SCHEMA)
+    has_stories = _exists(spark, os.path.join(root, "story_list.parquet"))
     catalog = cat_ops.reconcile_deletions(
-        cat_ops.refresh_catalog(read_input(spark, root, "story_list"), read_input(spark, root, "story_titles"), org),
+        cat_ops.refresh_catalog(_input(spark, root, "story_list", STORY_LIST_SCHEMA),
+                                _input(spark, root, "story_titles", "ID string, Title string"), org),
         delete_clicks(merged))
     catalog = materialize(spark, catalog, "catalog")
-    stored_catalog = _stored(spark, store, "catalog")
-    catalog_changed = (stored_catalog is None
-                       or catalog.exceptAll(stored_catalog.select(*catalog.columns)).limit(1).count() > 0
-                       or stored_catalog.select(*catalog.columns).exceptAll(catalog).limit(1).count() > 0)
-
-    if catalog_changed:
-        scope = merged
-    else:
-        touched_local = touched_utc.select(
-            F.explode(F.array(F.date_sub("event_date", 1), F.col("event_date"), F.date_add("event_date", 1)))
-            .alias("d")).distinct()
-        local_dates = merged_part.select(local_day.alias("session_date")).unionByName(
-            replaced_dates).distinct()
-        near = merged.join(touched_local, F.to_date("timestamp").eqNullSafe(touched_local["d"]), "left_semi")
-        scope = near.join(local_dates, local_day.eqNullSafe(local_dates["session_date"]), "left_semi")
-    enriched = ops.tag_exclusions(ops.attach_stories(enrich_base(scope, org), catalog))
+    everything = (full or _differ(catalog, _stored(spark, store, "catalog", catalog.schema))
+                  or _differ(org, _stored(spark, store, "organisation", org.schema)))
+    scope = merged if everything else merged.join(
+        days.withColumnRenamed("session_date", "_day"), F.col("session_date").eqNullSafe(F.col("_day")), "left_semi")
+
+    enriched = ops.tag_exclusions(ops.attach_stories(enrich_base(scope.drop("session_date"), org), catalog))
+    if not has_stories:
+        enriched = enriched.withColumn("exclusion_reason", F.lit(None).cast("string"))
     enriched = materialize(spark, enriched, "enriched-part", partition_by="session_date")
-    write_table(enriched, os.path.join(store, "enriched"), "session_date", touched_only=not catalog_changed)
     published = enriched.filter("exclusion_reason is null").select(*ENRICHED_COLUMNS)
-    write_table(published, os.path.join(store, "published"), "session_date", touched_only=not catalog_changed)
+    changed = scope.drop("source_file").select("session_date").distinct().unionByName(days)
+    for name, part in (("enriched", enriched), ("published", published), ("merged", scope)):
+        path = os.path.join(store, name)
+        if everything:
+            write_table(part, path, "session_date")
+        else:
+            replace_partitions(part, path, "session_date", changed)
+    write_table(quality.exclusion_summary(_stored(spark, store, "enriched", enriched.schema)), os.path.join(store, "exclusions"))
     write_table(catalog, os.path.join(store, "catalog"))
+    write_table(org, os.path.join(store, "organisation"))
 
     when = F.current_timestamp() if processed_at is None else F.lit(processed_at)
-    new_manifest = materialize(spark, mf.update_manifest(old_manifest, listing, rows, when), "manifest")
+    new_manifest = materialize(spark, mf.update_manifest(old_manifest, listing, exported, when), "manifest")
     write_table(new_manifest, os.path.join(store, "manifest"))
-    return spark.read.parquet(os.path.join(store, "manifest"))
+    return new_manifest
+
+
+def refresh_engagement_store(spark: SparkSession, root: str) -> DataFrame:
+    """Published events of a store that held the files of the earlier manifest and was then refreshed."""
+    prepare_session(spark)
+    store = scratch_path(spark, "engagement-store")
+    processed = read_input(spark, root, "processed_files").select(F.col("filename").alias("file_name"), "file_hash")
+    held = read_input(spark, root, "export_files").join(processed, ["file_name", "file_hash"], "left_semi").select("file_name")
+    refresh_store(spark, root, store, files=materialize(spark, held, "held-files"))
+    refresh_store(spark, root, store)
+    published = spark.read.parquet(os.path.join(store, "published"))
+    return published.select(*STORED_COLUMNS)

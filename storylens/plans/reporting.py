@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storylens import settings
 from storylens.operators import catalog as cat_ops
-from storylens.operators import reports
+from storylens.operators import journeys, reports
 from storylens.plans.reference import over_enriched
 from storylens.plans.warehouse import Warehouse
 
@@ -287,3 +287,13 @@ select count(*) as sessions, avg(c) as mean_clicks, stddev_samp(c) as std_clicks
        quantile_cont(c, 0.5) as median, quantile_cont(c, 0.75) as q3
 from n
 """)
+
+
+def read_session_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of actions per session, with counts."""
+    return journeys.session_paths(_pub(spark, root))
+
+
+def story_reach_by_division(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each division's active visitors who read each story."""
+    return journeys.reach_by_division(_pub(spark, root))

@@ -47,7 +47,7 @@ ENRICHED_COLUMNS = (
 )
 
 _LOCK = threading.RLock()
-_CACHE: dict[tuple[str, str], "Warehouse"] = {}
+_CACHE: dict[tuple[str, str, int], "Warehouse"] = {}
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,18 +55,15 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when its scan yields fewer splits.
-
-    Row-local work after a scan (decoding JSON property bags) runs in the scan's
-    tasks. Large inputs arrive in many splits and come back unchanged; an input
-    stored as a few large row groups would leave most cores idle, so it gets one
-    round-robin exchange first. Counting splits plans the scan without running it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def input_version(spark: SparkSession, root: str) -> int:
+    """Changes whenever a file of the folder's tables is added, removed or rewritten."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hash(tuple(sorted(found)))
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str,
@@ -91,6 +88,17 @@ def materialize(spark: SparkSession, df: DataFrame, label: str,
     return back.select(*df.columns)
 
 
+def enrich_base(merged: DataFrame, org: DataFrame) -> DataFrame:
+    """Identity, action, local time, session sequence and organisation columns."""
+    ev = merged.withColumn("label", F.col("CP_Link_label"))
+    ev = ops.add_identity(ev)
+    ev = ops.classify_labels(ev)
+    ev = ops.add_local_time(ev)
+    ev = ops.sequence_events(ev, tie_break=SEQUENCE_TIE_BREAK)
+    ev = ops.enrich_org_asof(ev, org)
+    return ops.drop_identifiers(ev)
+
+
 class Warehouse:
     """Lazily built, materialised fact tables of one input folder."""
 
@@ -101,8 +109,8 @@ class Warehouse:
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """The session's warehouse for ``root``, created on first use."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(root))
+        """The session's warehouse for the present content of ``root``, created on first use."""
+        key = (spark.sparkContext.applicationId, root, input_version(spark, root))
         with _LOCK:
             wh = _CACHE.get(key)
             if wh is None:
@@ -123,21 +131,14 @@ class Warehouse:
     # Raw event table -----------------------------------------------------
     def merged(self) -> DataFrame:
         def build():
-            rows = spread_rows(self.table("export_rows"))
-            df = merge_export_files(rows, self.table("export_files"))
+            df = merge_export_files(self.table("export_rows"), self.table("export_files"))
             return materialize(self.spark, df, "merged")
         return self._once("merged", build)
 
     # Enrichment without story columns ---------------------------------------
     def base(self) -> DataFrame:
         def build():
-            ev = self.merged().withColumn("label", F.col("CP_Link_label"))
-            ev = ops.add_identity(ev)
-            ev = ops.classify_labels(ev)
-            ev = ops.add_local_time(ev)
-            ev = ops.sequence_events(ev, tie_break=SEQUENCE_TIE_BREAK)
-            ev = ops.enrich_org_asof(ev, self.table("org_snapshots"))
-            ev = ops.drop_identifiers(ev)
+            ev = enrich_base(self.merged(), self.table("org_snapshots"))
             return materialize(self.spark, ev, "base")
         return self._once("base", build)
 

@@ -9,7 +9,7 @@ that keeps, per file, the earliest line of the file's first split; the driver
 only sees one short row per file, as a file listing does.
 
 Story lists are single delimited files whose separator (comma, semicolon, tab or
-pipe) is judged from their first characters.
+pipe) is the one that makes their header line name the expected columns.
 """
 
 from __future__ import annotations
@@ -17,94 +17,52 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# Characters of a file's start that the delimiter is judged from, and the
-# delimiters considered; a sample that fits none reads as comma-separated.
-SNIFF_CHARS = 8192
-DELIMITERS = ",;\t|"
-
-# Logical export column -> header names accepted for it, first match wins.
-EXPORT_HEADERS: dict[str, list[str]] = {
-    "timestamp_utc": ["timestamp [UTC]", "timestamp_utc", "timestamp"],
-    "name": ["name"],
-    "client_CountryOrRegion": ["client_CountryOrRegion"],
-    "user_Id": ["user_Id"],
-    "session_Id": ["session_Id"],
-    "CP_Email": ["CP_Email"],
-    "CP_Link_label": ["CP_Link_label", "CP_link_label", "Link_label"],
-    "CP_Link_Type": ["CP_Link_Type"],
-    "CP_PageURL": ["CP_PageURL"],
-    "CP_ContentType": ["CP_ContentType"],
-}
-# The personnel number is the first non-NULL of these columns, row by row.
-GPN_HEADERS = ["CP_GPN", "CP_gpn", "GPN", "gpn"]
+SEPARATORS = (",", ";", "\t", "|")
+
 EXPORT_COLUMNS = ["timestamp_utc", "name", "client_CountryOrRegion", "user_Id", "session_Id",
                   "CP_GPN", "CP_Email", "CP_Link_label", "CP_Link_Type", "CP_PageURL",
                   "CP_ContentType"]
-
-# Story-list column -> header names accepted for it (case-insensitive; "*x" matches
-# a header ending in x). ID and Story are required.
-STORY_LIST_HEADERS: dict[str, list[str]] = {
-    "ID": ["ID", "StoryID", "Story ID", "storyid", "story_id"],
-    "Story": ["Story", "story_text"],
-    "Story_Title": ["Story Title", "StoryTitle", "Titel", "story_title"],
-    "Status_Id": ["Status#Id", "StatusId", "Status_Id", "status#id"],
-    "TopicKeys": ["*Keys"],
-    "Email": ["Email", "E-Mail", "email"],
-    "Division": ["Division", "division"],
-    "Region": ["Region", "region"],
-    "Department": ["Department", "department"],
-    "JobTitle": ["JobTitle", "Job Title", "jobtitle", "job_title"],
-    "Created": ["Created", "created"],
-    "Modified": ["Modified", "modified"],
-}
+STORY_LIST_COLUMNS = ["ID", "Story", "Story_Title", "Status_Id", "TopicKeys", "Email", "Division",
+                      "Region", "Department", "JobTitle", "Created", "Modified"]
 STORY_LIST_REQUIRED = ("ID", "Story")
+# Headings, as simplified by ``heading``, that differ from the simplified column name.
+EXPORT_HEADINGS = {"timestamp": "timestamp_utc", "gpn": "CP_GPN", "linklabel": "CP_Link_label"}
+STORY_LIST_HEADINGS = {"storyid": "ID", "storytext": "Story", "titel": "Story_Title", "keys": "TopicKeys"}
 # A list without a status column holds approved stories only.
 DEFAULT_STATUS_CODE = "1"
 
 
-def resolve_column(columns: list[str], candidates: list[str]) -> str | None:
-    """The first header matching a candidate, trimmed and case-insensitive.
+def heading(name: str) -> str:
+    """A column heading without case, blanks and punctuation."""
+    return "".join(char for char in name.lower() if char.isalnum())
 
-    A candidate ``*x`` matches a header ending in ``x`` and ``x*`` one starting
-    with ``x``; candidates are tried in order, each against every header.
-    """
-    for cand in candidates:
-        low = cand.lower()
-        for col in columns:
-            name = col.strip().lower()
-            if low.startswith("*"):
-                hit = name.endswith(low[1:])
-            elif low.endswith("*"):
-                hit = name.startswith(low[:-1])
-            else:
-                hit = name == low
-            if hit:
-                return col
-    return None
-
-
-def resolve_columns(df: DataFrame, targets: dict[str, list[str]],
-                    required: tuple[str, ...] = ()) -> DataFrame:
-    """``df`` with one text column per target name; absent optional targets are NULL.
-
-    Raises ``ValueError`` naming the headers found when a required target has no match.
-    """
-    out = []
-    for target, candidates in targets.items():
-        src = resolve_column(df.columns, candidates)
-        if src is None:
-            if target in required:
-                raise ValueError(f"no column for {target!r}: expected one of {candidates}, "
-                                 f"found {df.columns}")
-            out.append(F.lit(None).cast("string").alias(target))
-        else:
-            out.append(F.col(f"`{src}`").cast("string").alias(target))
-    return df.select(*out)
+
+def columns_by_meaning(headings: list[str], columns: list[str], other: dict[str, str]) -> dict[str, list[str]]:
+    """Headings of a file for each known column; the column's own name comes first, then alphabetically."""
+    known = {heading(column): column for column in columns}
+    found: dict[str, list[str]] = defaultdict(list)
+    for name in sorted(headings, key=lambda h: (heading(h) not in known, h)):
+        column = known.get(heading(name)) or other.get(heading(name))
+        if column:
+            found[column].append(name)
+    return found
+
+
+def aligned(df: DataFrame, columns: list[str], other: dict[str, str], required: tuple[str, ...] = ()) -> list[Column]:
+    """A text column per known column: its first non-NULL heading, or NULL if the file has none."""
+    found = columns_by_meaning(df.columns, columns, other)
+    missing = [column for column in required if column not in found]
+    if missing:
+        raise ValueError(f"no column for {missing} among {df.columns}")
+    return [
+        F.coalesce(*(F.col(f"`{name}`").cast("string") for name in found[column]), F.lit(None).cast("string")).alias(column)
+        for column in columns
+    ]
 
 
 def _strip_bom(df: DataFrame) -> DataFrame:
@@ -133,29 +91,8 @@ def first_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataF
 
 
 def canonical_export(df: DataFrame) -> DataFrame:
-    """One header group's rows with the export columns, in order, as text.
-
-    Each export column comes from the first header its candidates match; the
-    personnel number takes the first non-NULL of every personnel-number column
-    present. Columns a file lacks are NULL.
-    """
-    exprs = [F.col("source_file")]
-    gpn_cols: list[str] = []
-    for cand in GPN_HEADERS:
-        src = resolve_column(df.columns, [cand])
-        if src is not None and src not in gpn_cols:
-            gpn_cols.append(src)
-    for name in EXPORT_COLUMNS:
-        if name == "CP_GPN":
-            parts = [F.col(f"`{c}`").cast("string") for c in gpn_cols]
-            value = F.coalesce(*parts) if parts else F.lit(None).cast("string")
-        else:
-            src = resolve_column(df.columns, EXPORT_HEADERS[name])
-            if src is None and name == "timestamp_utc":
-                raise ValueError(f"no timestamp column among {df.columns}")
-            value = F.lit(None).cast("string") if src is None else F.col(f"`{src}`").cast("string")
-        exprs.append(value.alias(name))
-    return df.select(*exprs)
+    """One header group's rows with the export columns, in order, as text."""
+    return df.select("source_file", *aligned(df, EXPORT_COLUMNS, EXPORT_HEADINGS, required=("timestamp_utc",)))
 
 
 def read_csv_exports(spark: SparkSession, path: str, pattern: str = "*.csv",
@@ -191,42 +128,27 @@ def read_csv_exports(spark: SparkSession, path: str, pattern: str = "*.csv",
     return out
 
 
-def sniff_delimiter(sample: str) -> str:
-    """The delimiter of a delimited text sample, comma when none can be judged."""
-    try:
-        return csv.Sniffer().sniff(sample, delimiters=DELIMITERS).delimiter
-    except csv.Error:
-        return ","
-
+def separator_of(header: str) -> str:
+    """The separator that splits a story list's header line into the most known columns.
 
-def file_sample(spark: SparkSession, path: str, chars: int = SNIFF_CHARS) -> str:
-    """The first ``chars`` characters of a text file (BOM removed), read by Spark.
-
-    Lines are numbered in file order within the first split; a running sum of line
-    lengths keeps only the lines that start before ``chars``, so at most that many
-    short rows reach the driver.
+    Raises ``ValueError`` if none yields the required ones.
     """
-    lines = (
-        spark.read.text(path)
-        .select("value", F.col("_metadata.file_block_start").alias("_start"),
-                F.monotonically_increasing_id().alias("_pos"))
-        .filter(F.col("_start") == 0)
-        .orderBy("_pos")
-        .limit(chars)
-    )
-    upto = F.sum(F.length("value") + 1).over(
-        Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    head = lines.withColumn("_upto", upto).filter(F.col("_upto") - F.length("value") - 1 < chars)
-    text = "\n".join(r.value for r in head.orderBy("_pos").select("value").collect())
-    return text.lstrip(BOM)[:chars]
+    def known(separator: str) -> set[str]:
+        names = next(csv.reader([header], delimiter=separator), [])
+        return set(columns_by_meaning(names, STORY_LIST_COLUMNS, STORY_LIST_HEADINGS))
+
+    best = max(SEPARATORS, key=lambda separator: len(known(separator)))
+    if not known(best).issuperset(STORY_LIST_REQUIRED):
+        raise ValueError(f"no separator yields the columns {STORY_LIST_REQUIRED} from {header!r}")
+    return best
 
 
 def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     """A headered list export separated by comma, semicolon, tab or pipe, as text columns."""
-    sep = sniff_delimiter(file_sample(spark, path))
+    lines = first_lines(spark, path, "*").first()
     df = (
-        spark.read.option("header", True).option("sep", sep).option("multiLine", True)
-        .option("escape", '"').csv(path)
+        spark.read.option("header", True).option("sep", separator_of(lines.first_line if lines else ""))
+        .option("multiLine", True).option("escape", '"').csv(path)
     )
     return _strip_bom(df)
 
@@ -238,7 +160,7 @@ def read_story_list(spark: SparkSession, path: str, list_date) -> DataFrame:
     holds approved stories only.
     """
     raw = read_delimited(spark, path)
-    out = resolve_columns(raw, STORY_LIST_HEADERS, required=STORY_LIST_REQUIRED)
-    if resolve_column(raw.columns, STORY_LIST_HEADERS["Status_Id"]) is None:
+    out = raw.select(*aligned(raw, STORY_LIST_COLUMNS, STORY_LIST_HEADINGS, required=STORY_LIST_REQUIRED))
+    if "Status_Id" not in columns_by_meaning(raw.columns, STORY_LIST_COLUMNS, STORY_LIST_HEADINGS):
         out = out.withColumn("Status_Id", F.lit(DEFAULT_STATUS_CODE))
     return out.withColumn("list_date", F.lit(list_date).cast("date"))

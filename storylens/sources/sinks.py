@@ -44,3 +44,21 @@ def write_extract(df: DataFrame, path: str, fmt: str = "json") -> None:
         out.write.mode("overwrite").json(path)
     else:
         raise ValueError(f"unknown extract format {fmt!r}")
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, touched: DataFrame) -> None:
+    """Rewrite the partitions named in ``touched`` with the rows of ``df``.
+
+    ``touched`` has the one column ``column`` and few values (days or files). A
+    partition for which ``df`` has no rows any more is overwritten with an empty one.
+    """
+    write_table(df, path, column, touched_only=True)
+    spark = df.sparkSession
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    left = df.select(F.col(column).alias("_left")).distinct()
+    for row in touched.join(left, F.col(column).eqNullSafe(F.col("_left")), "left_anti").distinct().collect():
+        value = None if row[0] is None else str(row[0])
+        part = hadoop(path, names.getPartitionPathString(column, value))
+        if part.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(part):
+            df.drop(column).limit(0).write.mode("overwrite").parquet(part.toString())

@@ -123,23 +123,40 @@ def test_hash_depends_only_on_gpn(spark, raw, want):
     assert got == hashlib.sha256(want.encode()).hexdigest()
 
 
-def test_resolve_column_patterns():
-    from storylens.sources.exports import resolve_column
-    cols = [" Story ID ", "TopicKeys", "Title", "Status#Id", "e-mail"]
-    assert resolve_column(cols, ["ID", "StoryID", "Story ID"]) == " Story ID "
-    assert resolve_column(cols, ["*Keys"]) == "TopicKeys"
-    assert resolve_column(cols, ["Tit*"]) == "Title"
-    assert resolve_column(cols, ["StatusId", "status#id"]) == "Status#Id"
-    assert resolve_column(cols, ["E-Mail"]) == "e-mail"
-    assert resolve_column(cols, ["Region"]) is None
-    # The first candidate wins over a later one that matches an earlier header.
-    assert resolve_column(["b", "a"], ["a", "b"]) == "a"
-
-
-def test_sniff_delimiter():
-    from storylens.sources.exports import sniff_delimiter
-    assert sniff_delimiter("ID;Story\n1;a\n2;b\n") == ";"
-    assert sniff_delimiter("ID\tStory\n1\ta\n2\tb\n") == "\t"
-    assert sniff_delimiter("ID|Story\n1|a\n2|b\n") == "|"
-    assert sniff_delimiter("ID,Story\n1,a\n2,b\n") == ","
-    assert sniff_delimiter("justonecolumn\n") == ","
+def test_headings_resolve_to_columns():
+    from storylens.sources.exports import STORY_LIST_COLUMNS, STORY_LIST_HEADINGS, columns_by_meaning
+    found = columns_by_meaning([" Story ID ", "Topic Keys", "Status#Id", "e-mail", "Other"],
+                               STORY_LIST_COLUMNS, STORY_LIST_HEADINGS)
+    assert found == {"ID": [" Story ID "], "TopicKeys": ["Topic Keys"], "Status_Id": ["Status#Id"], "Email": ["e-mail"]}
+
+
+def test_separator_comes_from_the_whole_header_line():
+    from storylens.sources.exports import separator_of
+    for separator in ",;\t|":
+        assert separator_of(separator.join(["ID", "Story", "Region"])) == separator
+    long = ";".join(["ID", *(f"Extra {n}, with a comma" for n in range(2000)), "Story"])
+    assert separator_of(long) == ";"
+    with pytest.raises(ValueError):
+        separator_of("justonecolumn")
+
+
+def test_redaction_reaches_every_depth(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from storylens.functions.props import parse_bag, redact_flatten
+    # Made-up addresses and personnel numbers.
+    bag = {
+        "list": [{"Email": "a@example.com", "GPN": "00000001", "x": 1}, {"y": 2, "email": "b@example.com"}],
+        "a": {"b": {"c": {"d": {"EMAIL": "c@example.com", "gpn": "00000002", "kept": "yes"}}}},
+        "text": json.dumps({"in": [json.dumps({"Email": "d@example.com", "GPN": "00000003"})]}),
+        "Email": "e@example.com", "GPN": "00000004",
+    }
+    df = spark.createDataFrame([(json.dumps(bag),)], "text string")
+    entries = df.select(redact_flatten(parse_bag(F.col("text")), "", 3, lambda c: F.sha2(c, 256)).alias("e")).first().e
+    everything = json.dumps([tuple(e) for e in entries])
+    assert "@example.com" not in everything and "0000000" not in everything
+    values = {e.key: e.value for e in entries}
+    assert json.loads(values["list"])[1] == {"y": 2}
+    assert "yes" in values["a_b_c"]

@@ -50,3 +50,41 @@ def test_rerun_without_new_files_changes_nothing(spark, small_root):
     before = table(spark, store, "enriched")
     refresh_store(spark, small_root, store)
     assert table(spark, store, "enriched") == before
+
+
+def rewritten(spark, src, changes):
+    """A copy of the input folder with some tables replaced."""
+    folder = scratch_path(spark, "root-changed")
+    for name in TABLES:
+        df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        changes.get(name, lambda table: table)(df).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def assert_same_as_rebuild(spark, root, store):
+    rebuilt = scratch_path(spark, "store-rebuilt")
+    refresh_store(spark, root, rebuilt, full=True)
+    for name in ("merged", "catalog", "enriched", "published", "exclusions"):
+        assert table(spark, store, name) == table(spark, rebuilt, name), name
+
+
+def test_corrected_file_and_changed_lookups_reach_the_store(spark, small_root):
+    store = scratch_path(spark, "store-corrected")
+    refresh_store(spark, small_root, store)
+    rows = spark.read.parquet(os.path.join(small_root, "export_rows.parquet"))
+    name = rows.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first().source_file
+    corrected = rewritten(spark, small_root, {
+        # The corrected file keeps a tenth of its rows, so days vanish and older copies return.
+        "export_rows": lambda df: df.filter((F.col("source_file") != name) | (F.pmod(F.xxhash64("timestamp_utc"), F.lit(10)) == 0)),
+        "export_files": lambda df: df.withColumn("file_hash", F.when(F.col("file_name") == name, "new").otherwise(F.col("file_hash"))),
+    })
+    refresh_store(spark, corrected, store)
+    assert_same_as_rebuild(spark, corrected, store)
+    renamed = rewritten(spark, corrected, {
+        "story_titles": lambda df: df.withColumn("Title", F.concat("Title", F.lit(" (new)"))),
+        "org_snapshots": lambda df: df.withColumn("gcrs_division_desc", F.lit("One division")),
+    })
+    refresh_store(spark, renamed, store)
+    assert_same_as_rebuild(spark, renamed, store)
+    refresh_store(spark, renamed, store, force_files=(name,))
+    assert_same_as_rebuild(spark, renamed, store)
