@@ -36,7 +36,7 @@ SPLIT_MEMBERS = 200
 SPLIT_LANES = 8
 _SMALLEST_BAND = 4
 #: 64-bit words of the parity sketch of a set.
-_SKETCH_WORDS = 4
+_SKETCH_WORDS = 16
 _SKETCH = [f"sketch{word}" for word in range(_SKETCH_WORDS)]
 
 
