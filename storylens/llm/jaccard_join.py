@@ -34,6 +34,9 @@ SPLIT_MEMBERS = 200
 #: Second signatures are tried within one of so many lanes; linked sets share about 17
 #: signatures or more, so two of them always fall into one lane if at least nine are shared.
 SPLIT_LANES = 8
+#: Times that a group's members are compared with a newly drawn head before its remaining
+#: components are compared in pairs; linked members have mostly met by then.
+STAR_DRAWS = 3
 _SMALLEST_BAND = 4
 #: 64-bit words of the parity sketch of a set.
 _SKETCH_WORDS = 16
@@ -170,15 +173,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFra
     )
 
 
+def _placed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    return members.join(labels, F.col("set_key") == F.col("node"), "left").select(
+        "signature", "set_key", F.coalesce("component", "set_key").alias("component")
+    )
+
+
+def _redrawn_stars(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a newly drawn head of each signature with members of other components."""
+    drawn = F.min_by(F.struct("set_key", "component"), F.xxhash64("signature", "set_key", F.lit(turn)))
+    placed = stored(_placed(members, labels), "members")
+    heads = placed.groupBy("signature").agg(
+        drawn.alias("head"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low < high").select("signature", "head")
+    return placed.join(heads, "signature").where("component <> head.component").select(
+        F.least("set_key", "head.set_key").alias("a"), F.greatest("set_key", "head.set_key").alias("b")
+    ).distinct()
+
+
 def _cross_pairs(members: DataFrame, labels: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs that share a signature but are not yet in one component.
 
     Large groups are split by the members' other shared signatures first, so a
     passage that many unlike documents repeat does not pair them all.
     """
-    placed = members.join(labels, F.col("set_key") == F.col("node"), "left").select(
-        "signature", "set_key", F.coalesce("component", "set_key").alias("component")
-    )
+    placed = _placed(members, labels)
     mixed = placed.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
     ).where("low < high").select("signature", "members")
@@ -232,7 +251,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stars = followers.select(F.col("head").alias("a"), F.col("set_key").alias("b")).distinct()
     links = _verified(stars, texts, classes)
     members = followers.select("signature", "set_key").union(followers.select("signature", "head")).distinct()
-    crossing = _cross_pairs(members, connected_components(links), classes).join(stars, ["a", "b"], "left_anti")
+    labels = connected_components(links)
+    for turn in range(STAR_DRAWS):
+        found = _verified(_redrawn_stars(members, labels, turn), texts, classes)
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        labels = connected_components(links)
+    crossing = _cross_pairs(members, labels, classes).join(stars, ["a", "b"], "left_anti")
     labels = connected_components(links.union(_verified(crossing, texts, classes)))
     placed = classes.join(labels, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")
