@@ -36,7 +36,7 @@ SPLIT_MEMBERS = 200
 SPLIT_LANES = 8
 #: Times that a group's members are compared with a newly drawn head before its remaining
 #: components are compared in pairs; linked members have mostly met by then.
-STAR_DRAWS = 3
+STAR_DRAWS = 1
 _SMALLEST_BAND = 4
 #: 64-bit words of the parity sketch of a set.
 _SKETCH_WORDS = 16
