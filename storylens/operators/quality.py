@@ -158,6 +158,21 @@ def lookup_match_audit(ev: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_match_audit(catalog: DataFrame) -> DataFrame:
+    """Stories of the catalog with and without a title and with and without author attributes."""
+    author = F.coalesce(*[F.col(name) for _, name in settings.AUTHOR_FIELDS]).isNotNull()
+    counts = catalog.agg(
+        F.count(F.lit(1)).alias("stories"),
+        F.count_if(F.col("story_title").isNotNull()).alias("titled"),
+        F.count_if(author).alias("authored"),
+    )
+    found = F.inline(F.array(
+        F.struct(F.lit("title").alias("lookup"), "stories", F.col("titled").alias("matched")),
+        F.struct(F.lit("author").alias("lookup"), "stories", F.col("authored").alias("matched")),
+    ))
+    return counts.select(found).withColumn("missing", F.col("stories") - F.col("matched"))
+
+
 def snapshot_profile(org: DataFrame) -> DataFrame:
     """Rows, distinct normalised people and distinct monthly snapshots of the history."""
     ym = F.col("snapshot_year") * 100 + F.col("snapshot_month")

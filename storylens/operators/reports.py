@@ -205,35 +205,39 @@ def key_performance(pub: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+SEGMENTS = (("division", "visitor_division"), ("region", "visitor_region"))
+
+
 def segment_interactions(pub: DataFrame) -> DataFrame:
-    """Reads and likes by visitor division and region, with shares and a total row."""
-    ev = pub.filter(is_interaction())
+    """Reads and likes by visitor division and region, with shares and a total row.
+
+    Both segmentations come from one pass over the events. A total row is
+    present even without events.
+    """
+    ev = pub.filter(is_interaction()).select(
+        "person_hash", "action_type",
+        *[F.coalesce(F.col(col), F.lit("(Unknown)")).alias(dim) for dim, col in SEGMENTS],
+    )
     all_people = ev.agg(distinct_people()).scalar()
-    parts = []
-    for dim, col in (("division", "visitor_division"), ("region", "visitor_region")):
-        value = F.coalesce(F.col(col), F.lit("(Unknown)"))
-        rows = ev.groupBy(value.alias("value")).agg(
-            distinct_people().alias("active_visitors"),
-            count_action("Read").alias("reads"),
-            count_action("Like").alias("likes"),
-        )
-        total = rows.agg(
-            F.lit("Total").alias("value"),
-            F.sum("active_visitors").cast("bigint").alias("active_visitors"),
-            F.sum("reads").cast("bigint").alias("reads"),
-            F.sum("likes").cast("bigint").alias("likes"),
-        )
-        both = rows.unionByName(total).withColumn("_all", all_people)
-        parts.append(both.select(
-            F.lit(dim).alias("dimension"), "value",
-            F.coalesce("active_visitors", F.lit(0)).cast("bigint").alias("active_visitors"),
-            F.coalesce("reads", F.lit(0)).cast("bigint").alias("reads"),
-            F.coalesce("likes", F.lit(0)).cast("bigint").alias("likes"),
-            ratio(F.col("reads") + F.col("likes"), F.col("active_visitors")).alias("interactions_per_visitor"),
-            ratio(F.col("likes"), F.col("reads")).alias("like_rate"),
-            pct(F.col("active_visitors"), F.col("_all")).alias("visitor_share_pct"),
-        ))
-    return parts[0].unionByName(parts[1])
+    dims = [dim for dim, _ in SEGMENTS]
+    per_value = ev.groupingSets([[dim] for dim in dims], *dims).agg(
+        distinct_people().alias("active_visitors"),
+        count_action("Read").alias("reads"),
+        count_action("Like").alias("likes"),
+    ).withColumn("dimension", F.when(F.col(dims[0]).isNotNull(), dims[0]).otherwise(dims[1]))
+    listed = _spark(pub).range(1).select(F.explode(F.array(*map(F.lit, dims))).alias("dimension")).join(
+        per_value.withColumn("value", F.coalesce(*dims)), "dimension", "left")
+    figures = ("active_visitors", "reads", "likes")
+    rows = listed.groupingSets([["dimension", "value"], ["dimension"]], "dimension", "value").agg(
+        F.grouping("value").alias("_total"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures],
+    ).filter("_total = 1 or value is not null").withColumn("_all", all_people)
+    return rows.select(
+        "dimension", F.when(F.col("_total") == 1, "Total").otherwise(F.col("value")).alias("value"), *figures,
+        ratio(F.col("reads") + F.col("likes"), F.col("active_visitors")).alias("interactions_per_visitor"),
+        ratio(F.col("likes"), F.col("reads")).alias("like_rate"),
+        pct(F.col("active_visitors"), F.col("_all")).alias("visitor_share_pct"),
+    )
 
 
 def weekday_summary(pub: DataFrame) -> DataFrame:
@@ -424,9 +428,9 @@ def story_stats(pub: DataFrame) -> DataFrame:
     )
 
 
-def overview_kpis(ev: DataFrame) -> DataFrame:
-    """Headline figures over all enriched events."""
-    out = ev.agg(
+def overview_kpis(ev: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Headline figures over all enriched events, or per value of the columns ``by``."""
+    out = ev.groupBy(*by).agg(
         F.min("session_date").alias("first_date"),
         F.max("session_date").alias("last_date"),
         F.count_distinct("session_date").alias("active_days"),
@@ -440,7 +444,7 @@ def overview_kpis(ev: DataFrame) -> DataFrame:
     )
     c = F.col
     return out.select(
-        "first_date", "last_date", "active_days", "events", "users", "sessions", "people",
+        *by, "first_date", "last_date", "active_days", "events", "users", "sessions", "people",
         "stories", "reads", "likes", "open_forms", "submits", "send_invites", "open_invites",
         ratio(c("events"), c("people")).alias("clicks_per_person"),
         ratio(c("reads"), c("people")).alias("views_per_person"),
@@ -494,8 +498,11 @@ def gap_distribution(ev: DataFrame) -> DataFrame:
                       "events").orderBy("bucket_no")
 
 
-def event_name_shares(ev: DataFrame) -> DataFrame:
-    """Counts and share of all events by name, action, link type and local hour."""
+def event_name_shares(ev: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and share of all events by name, action, link type and local hour.
+
+    With columns ``within``, shares are of the events of each of their values.
+    """
     dims = (
         ("name", F.col("name")),
         ("action_type", F.col("action_type")),
@@ -503,14 +510,14 @@ def event_name_shares(ev: DataFrame) -> DataFrame:
         ("event_hour", F.col("event_hour").cast("string")),
     )
     # One pass: each event contributes one (dimension, value) row per dimension.
-    pairs = ev.select(F.inline(F.array(*[
+    pairs = ev.select(*within, F.inline(F.array(*[
         F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in dims
     ])))
-    counts = pairs.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("events"))
-    total = F.sum("events").over(Window.partitionBy("dimension"))
+    counts = pairs.groupBy(*within, "dimension", "value").agg(F.count(F.lit(1)).alias("events"))
+    total = F.sum("events").over(Window.partitionBy(*within, "dimension"))
     return counts.select(
-        "dimension", "value", "events", pct(F.col("events"), total, 1).alias("pct"),
-    ).orderBy("dimension", F.col("events").desc(), F.col("value").asc_nulls_first())
+        *within, "dimension", "value", "events", pct(F.col("events"), total, 1).alias("pct"),
+    ).orderBy(*within, "dimension", F.col("events").desc(), F.col("value").asc_nulls_first())
 
 
 def calendar_activity(pub: DataFrame) -> DataFrame:

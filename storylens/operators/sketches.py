@@ -8,7 +8,7 @@ hot group never ships its identifiers through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylens import settings
@@ -87,41 +87,49 @@ def uv_cube(cells: DataFrame, dims=CUBE_DIMENSIONS) -> DataFrame:
     return agg.select(*dims, "event_count", "hll_uv", grouping.alias("grouping"))
 
 
+#: Groupings whose exact and estimated visitors are compared, with their columns.
+COMPARED = (
+    ("overall", ()), ("action", ("action_type",)), ("division", ("visitor_division",)), ("month", ("month",)),
+    ("story", ("top_story",)), ("division_action", ("visitor_division", "action_type")),
+)
+
+
+def _by_compared_grouping(rows: DataFrame, top: DataFrame, visitors: Column) -> DataFrame:
+    """``visitors`` for every value of the compared groupings, in one pass over ``rows``."""
+    rows = with_month(rows).join(F.broadcast(top), F.col("story_id") == F.col("top_story"), "left")
+    cols = ("action_type", "visitor_division", "month", "top_story")
+    out = rows.groupingSets([list(keys) for _, keys in COMPARED], *cols).agg(
+        visitors.cast("bigint").alias("visitors"), *[F.grouping(c).alias(f"_g_{c}") for c in cols],
+    )
+    grouping, value = F.lit(None), F.lit(None)
+    for name, keys in COMPARED:
+        active = F.lit(True)
+        for c in cols:
+            active = active & (F.col(f"_g_{c}") == int(c not in keys))
+        shown = [F.col(c) if len(keys) == 1 else F.coalesce(F.col(c), F.lit("NULL")) for c in keys]
+        text = F.concat_ws(" | ", *shown) if len(keys) > 1 else shown[0] if keys else F.lit(None)
+        grouping, value = F.when(active, name).otherwise(grouping), F.when(active, text).otherwise(value)
+    # Events of all other stories fall into the NULL value of the story grouping.
+    return out.select(grouping.alias("grouping"), value.cast("string").alias("value"), "visitors").filter(
+        "grouping <> 'story' or value is not null")
+
+
 def compare_uv(ev: DataFrame, cells: DataFrame, top_n: int = 10) -> DataFrame:
     """Exact against sketch-estimated visitors for several groupings, with errors."""
-    ev = ev.withColumn("month", F.date_format("session_date", "yyyy-MM"))
-    cells = with_month(cells)
     top = (
-        ev.filter(F.col("story_id").isNotNull()).groupBy("story_id").agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.col("_n").desc(), F.col("story_id").asc()).limit(top_n).select("story_id")
+        cells.filter(F.col("story_id").isNotNull()).groupBy("story_id").agg(F.sum("event_count").alias("_n"))
+        .orderBy(F.col("_n").desc(), F.col("story_id").asc()).limit(top_n)
+        .select(F.col("story_id").alias("top_story"))
     )
-    groupings = (
-        ("overall", None),
-        ("action", F.col("action_type")),
-        ("division", F.col("visitor_division")),
-        ("month", F.col("month")),
-        ("story", F.col("story_id")),
-        ("division_action", F.concat_ws(" | ", F.coalesce(F.col("visitor_division"), F.lit("NULL")),
-                                        F.coalesce(F.col("action_type"), F.lit("NULL")))),
+    exact = _by_compared_grouping(ev, top, F.count_distinct("person_hash")).alias("exact")
+    est = _by_compared_grouping(cells, top, merged_estimate()).alias("est")
+    same = (F.col("exact.grouping") == F.col("est.grouping")) & F.col("exact.value").eqNullSafe(F.col("est.value"))
+    out = exact.join(est, same, "full_outer").select(
+        F.coalesce("exact.grouping", "est.grouping").alias("grouping"),
+        F.coalesce("exact.value", "est.value").alias("value"),
+        F.coalesce("exact.visitors", F.lit(0)).cast("bigint").alias("exact_uv"),
+        F.coalesce("est.visitors", F.lit(0)).cast("bigint").alias("est_uv"),
     )
-    parts = []
-    for name, key in groupings:
-        e, c = ev, cells
-        if name == "story":
-            e = e.join(F.broadcast(top), "story_id", "left_semi")
-            c = c.join(F.broadcast(top), "story_id", "left_semi")
-        kcol = F.lit(None).cast("string") if key is None else key.cast("string")
-        exact = e.groupBy(kcol.alias("value")).agg(F.count_distinct("person_hash").alias("exact_uv"))
-        est = c.groupBy(kcol.alias("value")).agg(merged_estimate().cast("bigint").alias("est_uv"))
-        both = exact.join(est, exact["value"].eqNullSafe(est["value"]), "full_outer").select(
-            F.coalesce(exact["value"], est["value"]).alias("value"),
-            F.coalesce("exact_uv", F.lit(0)).cast("bigint").alias("exact_uv"),
-            F.coalesce("est_uv", F.lit(0)).cast("bigint").alias("est_uv"),
-        )
-        parts.append(both.select(F.lit(name).alias("grouping"), "value", "exact_uv", "est_uv"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     abs_err = F.abs(F.col("est_uv") - F.col("exact_uv"))
     return out.select(
         "grouping", "value", "exact_uv", "est_uv", abs_err.cast("bigint").alias("abs_error"),

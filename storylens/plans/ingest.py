@@ -19,7 +19,8 @@ from storylens.operators import enrich as ops
 from storylens.operators import merge as merge_ops
 from storylens.operators import quality
 from storylens.plans.reference import over_enriched
-from storylens.plans.warehouse import ENRICHED_COLUMNS, Warehouse
+from storylens.plans.warehouse import ENRICHED_COLUMNS, Warehouse, materialize
+from storylens.session import scratch_path
 from storylens.sources import manifest
 from storylens.sources.sinks import write_extract
 
@@ -128,9 +129,24 @@ def enrich_events(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse.of(spark, root).enriched().select(*ENRICHED_COLUMNS)
 
 
-def publish_events(spark: SparkSession, root: str) -> DataFrame:
-    """The published (reportable) event table."""
-    return Warehouse.of(spark, root).published().select(*PUBLISHED_COLUMNS)
+def publish_events(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the published (reportable) events and the audit of the excluded ones.
+
+    ``published`` (partitioned by ``session_date``), ``exclusion_summary``,
+    ``exclusion_detail`` and ``unclassified_labels`` become tables under
+    ``out_root``; the published one is returned.
+    """
+    wh = Warehouse.of(spark, root)
+    out_root = out_root or scratch_path(spark, "publication")
+    audits = {
+        "exclusion_summary": quality.exclusion_summary(wh.enriched()),
+        "exclusion_detail": quality.exclusion_detail(wh.enriched(), wh.catalog()),
+        "unclassified_labels": quality.unclassified_labels(wh.enriched()),
+    }
+    for name, audit in audits.items():
+        materialize(spark, audit, name, out_root=out_root)
+    published = materialize(spark, wh.published(), "published", "session_date", out_root)
+    return published.select(*PUBLISHED_COLUMNS)
 
 
 EXTRACT_COLUMNS = ("session_date", "timestamp_cet", "session_key", "event_order", "story_id",

@@ -46,13 +46,31 @@ ENRICHED_COLUMNS = (
     "story_status", "story_deleted_date",
 )
 
+# Lookup tables a folder may lack; events then keep NULL titles or organisation columns.
+OPTIONAL_INPUTS = {
+    "story_titles": "ID string, Title string",
+    "org_snapshots": "gpn string, snapshot_year int, snapshot_month int, e_mail_address string, "
+    "gcrs_division_desc string, gcrs_unit_desc string, gcrs_area_desc string, gcrs_sector_desc string, "
+    "gcrs_segment_desc string, gcrs_function_desc string, ou_code string, work_location_country string, "
+    "work_location_region string, job_title string, job_family string, management_level string, "
+    "cost_center string",
+}
+
 _LOCK = threading.RLock()
 _CACHE: dict[tuple[str, str, int], "Warehouse"] = {}
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table of the folder, stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """One input table of the folder, stored as ``<root>/<name>.parquet``.
+
+    An absent lookup table (see ``OPTIONAL_INPUTS``) reads as an empty one.
+    """
+    try:
+        return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    except AnalysisException as error:
+        if name in OPTIONAL_INPUTS and error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], OPTIONAL_INPUTS[name])
+        raise
 
 
 def input_version(spark: SparkSession, root: str) -> int:
@@ -67,9 +85,13 @@ def input_version(spark: SparkSession, root: str) -> int:
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str,
-                partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet in a new checkpoint-folder path and read it back."""
-    path = scratch_path(spark, label)
+                partition_by: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table and read it back.
+
+    The table is ``<out_root>/<label>``, which must not exist yet, or a new path
+    in the checkpoint folder.
+    """
+    path = os.path.join(out_root, label) if out_root else scratch_path(spark, label)
     if partition_by:
         # Without a shuffle on the partition column every task writes a file per
         # value it holds (tasks x dates files). Rebalancing hashes rows by the

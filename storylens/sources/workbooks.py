@@ -3,12 +3,14 @@
 Files are read with Spark's ``binaryFile`` source and parsed on executors in
 ``mapInPandas`` (an ``.xlsx`` file is a zip of XML parts), so no file passes
 through the driver. Every cell is kept as text, which preserves timestamp text
-and leading zeros of personnel numbers; rows come out as a header-to-value map
-that ``widen_rows`` turns into columns.
+and leading zeros of personnel numbers; cells formatted as dates, which a sheet
+stores as day numbers, become timestamp text. Rows come out as a header-to-value
+map that ``widen_rows`` turns into columns.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import io
 import re
 import sys
@@ -54,10 +56,38 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    # Built-in date and time formats are 14 to 22 and 45 to 47. A custom format is one if
+    # a date letter is left without quoted text, escaped characters and bracketed colours.
+    dates = {str(n) for n in (*range(14, 23), *range(45, 48))}
+    for fmt in styles.iterfind("m:numFmts/m:numFmt", _NS):
+        if re.search(r"[dmyhs]", re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", fmt.get("formatCode")).lower()):
+            dates.add(fmt.get("numFmtId"))
+    cells = styles.iterfind("m:cellXfs/m:xf", _NS)
+    return {str(n) for n, style in enumerate(cells) if style.get("numFmtId") in dates}
+
+
+def _first_day(zf: zipfile.ZipFile) -> _dt.datetime:
+    """Day number 0 of the workbook, which counts from 1900 or from 1904."""
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    return _dt.datetime(1904, 1, 1) if from_1904 else _dt.datetime(1899, 12, 30)
+
+
+def _timestamp_text(number: str, first_day: _dt.datetime) -> str:
+    """ISO text of a day number, to the millisecond that its precision carries."""
+    moment = first_day + _dt.timedelta(milliseconds=round(float(number) * 86_400_000))
+    return moment.isoformat(" ", "milliseconds" if moment.microsecond else "seconds")
+
+
 def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
     """Cell text of each row of the first sheet, in column order."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
+        strings, date_styles, first_day = _shared_strings(zf), _date_styles(zf), _first_day(zf)
         sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
         for row in sheet.iter(f"{{{_NS['m']}}}row"):
             values: dict[int, str | None] = {}
@@ -70,6 +100,8 @@ def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
                     text = None if v is None else v.text
                     if kind == "s" and text is not None:
                         text = strings[int(text)]
+                    elif kind in (None, "n") and text and cell.get("s") in date_styles:
+                        text = _timestamp_text(text, first_day)
                 values[_column_index(cell.get("r"))] = text
             width = max(values) + 1 if values else 0
             yield [values.get(i) for i in range(width)]
