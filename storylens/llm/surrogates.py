@@ -47,6 +47,11 @@ PERSON = re.compile(
     rf"(?<!\w)(?:(?P<f>{TITLES['f']})|(?:{TITLES['m']}))(?!\w)\.?[  ](?P<first>{_NAME})(?:[  ](?P<last>{_NAME}))?"
 )
 
+#: Where a number or a form of address may start. These are searched for much faster
+#: than the whole patterns, which are then tried only there.
+NUMBER_START = re.compile(r"[\d+(]\d*")
+TITLE_START = re.compile(rf"(?:{TITLES['f']}|{TITLES['m']})(?!\w)")
+
 
 def _digest(key: bytes, *parts: object) -> int:
     text = "\0".join(map(str, parts)).encode("utf-8", "replace")
@@ -119,11 +124,44 @@ def _cased(word: str, like: str) -> str:
     return word.upper() if like.isupper() and len(like) > 1 else word.capitalize() if like[0].isupper() else word
 
 
+def _emails(text: str) -> Iterator[re.Match]:
+    end, sign = 0, text.find("@")
+    while sign >= 0:
+        start = sign
+        while start and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+            start -= 1
+        match = EMAIL.match(text, start) if start >= end else None
+        if match:
+            yield match
+            end = match.end()
+        sign = text.find("@", max(end, sign + 1))
+
+
+def _numbers(text: str) -> Iterator[re.Match]:
+    start = NUMBER_START.search(text)
+    while start:
+        match = NUMBER.match(text, start.start())
+        if match:
+            yield match
+        # No number starts within a run of digits.
+        end = match.end() if match else start.start() + 1 if start[0][0] in "+(" else start.end()
+        start = NUMBER_START.search(text, end)
+
+
+def _persons(text: str) -> Iterator[re.Match]:
+    end = 0
+    for title in TITLE_START.finditer(text):
+        match = PERSON.match(text, title.start()) if title.start() >= end else None
+        if match:
+            yield match
+            end = match.end()
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, as written) of all entities, in order and without overlap."""
-    found = [(m.start(), m.end(), "email", m[0]) for m in EMAIL.finditer(text)] if "@" in text else []
-    found += [(m.start(), m.end(), m.lastgroup, m[0]) for m in NUMBER.finditer(text)]
-    for match in PERSON.finditer(text):
+    found = [(m.start(), m.end(), "email", m[0]) for m in _emails(text)]
+    found += [(m.start(), m.end(), m.lastgroup, m[0]) for m in _numbers(text)]
+    for match in _persons(text):
         gender = "f" if match["f"] else "m"
         for part, kind in (("first", gender if match["last"] else "name"), ("last", "name")):
             if match[part] and match[part][0].isupper():
