@@ -34,7 +34,8 @@ SCRIPTS = {
     "cyrillic": ("бвгдзклмнпрстф", "аеиоу", {"f": "а", "m": "ий"}),
     "greek": ("βγδζκλμνπρστφχ", "αεηιο", {"f": "α", "m": "ος"}),
 }
-_NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+#: A name in one word; a possessive ending is not part of it.
+_NAME = r"[^\W\d_]+(?:[-'’](?![sS](?!\w))[^\W\d_]+)*"
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(
     r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\d]|\.\d)"
@@ -44,8 +45,11 @@ NUMBER = re.compile(
     r"|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
 )
 PERSON = re.compile(
-    rf"(?<!\w)(?:(?P<f>{TITLES['f']})|(?:{TITLES['m']}))(?!\w)\.?[  ](?P<first>{_NAME})(?:[  ](?P<last>{_NAME}))?"
+    rf"(?<!\w)(?:(?P<f>{TITLES['f']})|(?:{TITLES['m']}))(?!\w)\.?[  ](?P<first>{_NAME})"
+    rf"(?:[  ](?!(?:{TITLES['f']}|{TITLES['m']})(?!\w))(?P<last>{_NAME}))?"
 )
+NAME = re.compile(_NAME)
+LETTERS = re.compile(r"[^\W\d_]+")
 
 #: Where a number or a form of address may start. These are searched for much faster
 #: than the whole patterns, which are then tried only there.
@@ -157,17 +161,41 @@ def _persons(text: str) -> Iterator[re.Match]:
             end = match.end()
 
 
+def _names(text: str) -> list[tuple[int, int, str, str]]:
+    """Names after a form of address, and every further mention of their parts in the text.
+
+    A single name is a surname, unless the text has it as a given name only.
+    """
+    found, single, given, surnames = {}, [], {}, set()
+    for match in _persons(text):
+        first, last = (match[part] if match[part] and match[part][0].isupper() else "" for part in ("first", "last"))
+        if first and last:
+            kind = "f" if match["f"] else "m"
+            found[match.span("first")] = kind
+            given.setdefault(first.lower(), kind)
+        elif first:
+            single.append(first.lower())
+        if last:
+            found[match.span("last")] = "name"
+            surnames.add(last.lower())
+    kinds = dict.fromkeys(single, "name") | given | dict.fromkeys(surnames, "name")
+    if kinds:
+        for word in NAME.finditer(text):
+            parts = [word] if word[0].lower() in kinds else LETTERS.finditer(text, *word.span())
+            for part in parts:
+                if part[0][0].isupper() and part[0].lower() in kinds:
+                    found.setdefault(part.span(), kinds[part[0].lower()])
+    return [(start, end, kind, text[start:end]) for (start, end), kind in found.items()]
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, as written) of all entities, in order and without overlap."""
     found = [(m.start(), m.end(), "email", m[0]) for m in _emails(text)]
     found += [(m.start(), m.end(), m.lastgroup, m[0]) for m in _numbers(text)]
-    for match in _persons(text):
-        gender = "f" if match["f"] else "m"
-        for part, kind in (("first", gender if match["last"] else "name"), ("last", "name")):
-            if match[part] and match[part][0].isupper():
-                found.append((*match.span(part), kind, match[part]))
+    found += _names(text)
     kept, end = [], 0
-    for entity in sorted(found):
+    # Of entities with the same start the longest counts: a name may begin an address.
+    for entity in sorted(found, key=lambda one: (one[0], -one[1])):
         if entity[0] >= end:
             kept.append(entity)
             end = entity[1]

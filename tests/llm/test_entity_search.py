@@ -21,3 +21,21 @@ def test_search_equals_plain_scans():
         text = "".join(chance.choices(PIECES, k=chance.randint(0, 12)))
         for search, pattern in searches:
             assert [m.span() for m in search(text)] == [m.span() for m in pattern.finditer(text)], text
+
+
+def test_one_person_has_one_surrogate():
+    # Made-up people.
+    text = (
+        "Mr John Smith came. Mr Smith said: Smith's car, SMITH, a smith. Mr and Mrs Berg-Lund met John;"
+        " Berg-Lund left. Smith@x.test"
+    )
+    fresh, found = surrogates.replace_entities(text, b"key", {})
+    john, smith = fresh.split()[1:3]
+    smith = smith.rstrip(".")
+    berg = fresh.split("Mrs ")[1].split()[0]
+    assert found == 9 and len({john, smith, berg, "John", "Smith", "Berg-Lund"}) == 6
+    assert fresh.rpartition(" ")[0] == (
+        f"Mr {john} {smith} came. Mr {smith} said: {smith}'s car, {smith.upper()}, a smith."
+        f" Mr and Mrs {berg} met {john}; {berg} left."
+    )
+    assert fresh.endswith(".example.org")
