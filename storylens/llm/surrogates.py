@@ -55,6 +55,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 #: than the whole patterns, which are then tried only there.
 NUMBER_START = re.compile(r"[\d+(]\d*")
 TITLE_START = re.compile(rf"(?:{TITLES['f']}|{TITLES['m']})(?!\w)")
+#: Digits of other scripts than 0 to 9.
+OTHER_DIGIT = re.compile(r"[^\D0-9]")
 
 
 def _digest(key: bytes, *parts: object) -> int:
@@ -76,12 +78,17 @@ def permuted(number: int, size: int, key: bytes, kind: str) -> int:
             return number
 
 
+def _digit_like(char: str, digit: str) -> str:
+    """``digit`` in the script of the digit ``char``."""
+    return chr(ord(char) - int(char) + int(digit))
+
+
 def _with_digits(form: str, digits: str, start: int = 0) -> str:
     """``form`` with its digits from the ``start``-th on replaced in order."""
     fresh, seen, out = iter(digits), 0, []
     for char in form:
-        digit = "0" <= char <= "9"
-        out.append(next(fresh) if digit and seen >= start else char)
+        digit = char.isdecimal()
+        out.append(_digit_like(char, next(fresh)) if digit and seen >= start else char)
         seen += digit
     return "".join(out)
 
@@ -93,10 +100,11 @@ def _luhn_digit(digits: str) -> int:
 
 def number_surrogate(kind: str, form: str, key: bytes) -> str:
     """Surrogate of a number, written like ``form``."""
-    digits = re.sub(r"[^0-9]", "", form)
+    digits = "".join(str(int(char)) for char in form if char.isdecimal())
     if kind == "ip":
         octets = [int(part) for part in form.split(".")]
-        return ".".join(map(str, permuted(int.from_bytes(octets), 1 << 32, key, kind).to_bytes(4)))
+        fresh = ".".join(map(str, permuted(int.from_bytes(octets), 1 << 32, key, kind).to_bytes(4)))
+        return "".join(_digit_like(form[0], char) if char != "." else char for char in fresh)
     if kind == "card" and _luhn_digit(digits[:-1]) == int(digits[-1]):
         body = f"{permuted(int(digits[:-1]), 10 ** (len(digits) - 1), key, 'checked card'):0{len(digits) - 1}d}"
         return _with_digits(form, body + str(_luhn_digit(body)))
@@ -191,7 +199,9 @@ def _names(text: str) -> list[tuple[int, int, str, str]]:
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, as written) of all entities, in order and without overlap."""
     found = [(m.start(), m.end(), "email", m[0]) for m in _emails(text)]
-    found += [(m.start(), m.end(), m.lastgroup, m[0]) for m in _numbers(text)]
+    # Digits of all scripts are read by their value; that keeps every place.
+    plain = text if text.isascii() else OTHER_DIGIT.sub(lambda digit: str(int(digit[0])), text)
+    found += [(m.start(), m.end(), m.lastgroup, text[m.start() : m.end()]) for m in _numbers(plain)]
     found += _names(text)
     kept, end = [], 0
     # Of entities with the same start the longest counts: a name may begin an address.

@@ -39,3 +39,14 @@ def test_one_person_has_one_surrogate():
         f" Mr and Mrs {berg} met {john}; {berg} left."
     )
     assert fresh.endswith(".example.org")
+
+
+def test_numbers_in_digits_of_any_script():
+    # Made-up numbers.
+    numbers = ["123-45-6789", "4111 1111 1111 1111", "192.168.0.1", "(555) 123-4567", "+41 44 123 45 67"]
+    for zero in "٠０०":
+        script = str.maketrans("0123456789", "".join(chr(ord(zero) + n) for n in range(10)))
+        for number in numbers:
+            plain, found = surrogates.replace_entities(f"no {number}!", b"key", {})
+            assert found == 1 and number not in plain
+            assert surrogates.replace_entities(f"no {number.translate(script)}!", b"key", {}) == (plain.translate(script), 1)
