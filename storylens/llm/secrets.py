@@ -3,7 +3,9 @@
 Patterns find assignments to secret-like names, access key ids and long
 hexadecimal strings. Further candidates are long strings of one character class
 whose characters are nearly random: a window slides over them, keeping a count per
-character, and its Shannon entropy must reach the class's threshold somewhere.
+character, and its Shannon entropy must reach the class's threshold somewhere. The
+parts of a string between '=', '-' and '_' are looked at as well, since a prefix or
+a name in front of a secret hides its class.
 """
 
 from __future__ import annotations
@@ -23,15 +25,21 @@ PATTERNS = (
 WINDOW = 20
 #: Long strings worth a look at their entropy.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Character class of a whole candidate and the bits per character that its windows must reach.
+#: Character class of a whole candidate, or a part of it, and the bits per character that its windows must reach.
 ENTROPY_CLASSES = (
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
     (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", 3.5),
     (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", 3.5),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.7),
 )
-#: Candidates that only look like secrets: sample keys, alphabets, counting, identifiers, web paths.
-ALLOWED = r"(?i)example|sample|dummy|abcdef|0123456|1234567|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|//|/.*/.*/"
+#: Candidates that only look like secrets: sample keys, alphabets, counting, identifiers.
+ALLOWED = r"(?i)example|sample|dummy|abcdef|0123456|1234567|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+_WORD = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]++)*+|[A-Z]++)?+[0-9]{0,8}+"
+#: Web paths: two slashes together or three in all, and only words and short numbers between them.
+#: Random strings have slashes too, but no words. Possessive loops need no stack on long rulers.
+PATH = rf"^(?=.*//|.*/.*/.*/)(?:{_WORD}[/=_+-])*+{_WORD}$"
+#: Places of windows that are looked at together; the search ends at the first random ones.
+_BLOCK = 200
 
 
 def _spans(text: Column, kind: str, rank: int, pattern: str, least: int) -> Column:
@@ -97,12 +105,30 @@ def peak_entropy(candidate: Column) -> Column:
     return F.aggregate(places, start, step, lambda state: F.log2(F.lit(float(WINDOW))) - state["lowest"] / WINDOW)
 
 
-def _random_looking(span: Column) -> Column:
-    value = span["value"]
+def _is_random(value: Column) -> Column:
+    """Whether some window of ``value`` reaches the threshold of its character class."""
     threshold = F.lit(None).cast("double")
     for pattern, bits in reversed(ENTROPY_CLASSES):
         threshold = F.when(value.rlike(pattern), F.lit(bits)).otherwise(threshold)
-    return F.when(threshold.isNull() | value.rlike(ALLOWED), F.lit(False)).otherwise(peak_entropy(value) >= threshold)
+    starts = F.sequence(F.lit(1), F.length(value) - (WINDOW - 1), F.lit(_BLOCK))
+    blocks = F.transform(starts, lambda start: F.substring(value, start, F.lit(_BLOCK + WINDOW - 1)))
+    reached = F.exists(blocks, lambda block: peak_entropy(block) >= threshold)
+    return F.when(threshold.isNull(), F.lit(False)).otherwise(reached)
+
+
+def _random_looking(text: Column, span: Column) -> Column:
+    """Whether a candidate, or a part of it that is long enough, looks random.
+
+    What follows the scheme of a web address is a path; only its parts count.
+    """
+    value = span["value"]
+    # The character before the candidate has the 1-based place ``start``.
+    address = value.startswith("//") & (F.substring(text, span["start"], F.lit(1)) == ":")
+    parts = F.when(address, F.split(value, "[/=_-]+")).otherwise(
+        F.array_distinct(F.concat(F.array(value), F.split(value, "[=_-]+")))
+    )
+    long_parts = F.filter(parts, lambda part: F.length(part) >= WINDOW)
+    return F.when(value.rlike(ALLOWED) | value.rlike(PATH), F.lit(False)).otherwise(F.exists(long_parts, _is_random))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -114,7 +140,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = [_spans(text, kind, rank, pattern, least) for rank, (kind, pattern, least) in enumerate(PATTERNS)]
-    random = F.filter(_spans(text, "entropy", len(PATTERNS), CANDIDATE, 0), _random_looking)
+    random = F.filter(_spans(text, "entropy", len(PATTERNS), CANDIDATE, 0), lambda span: _random_looking(text, span))
     return docs.withColumn("secret_spans", F.array_sort(F.concat(*base, random)))
 
 

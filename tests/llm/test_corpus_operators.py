@@ -101,6 +101,23 @@ def test_entropy_of_sliding_windows(spark):
         assert row.e == pytest.approx(max(entropy(row.v[i : i + 20]) for i in range(len(row.v) - 19)), abs=1e-9)
 
 
+def test_random_strings_are_secrets_and_paths_are_not(spark):
+    # Made-up random strings and paths.
+    draw = random.Random(4)
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(draw.choices(base64, k=size)) for size in (64, 172, 344) for _ in range(40)]
+    token = "9k3jd8s7qpw2xv5mzt4b6"
+    keys += [f"auth={token}", f"xoxb-{token}", f"id_{token}_x", f"http://localhost/files/{token}", keys[-1] * 300]
+    others = [
+        "http://localhost/News/Articles/2026/AboutUs", "a.com/News/Articles/2026/About-Us/page2", "/" * 100_000,
+        "a/-" * 50_000, "A1b-" * 500, "one-two-three-four-five-2026",
+    ]
+    rows = [(text, True) for text in keys] + [(text, False) for text in others]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "text string, secret boolean"))
+    for row in found.collect():
+        assert any(span.kind == "entropy" for span in row.secret_spans) == row.secret, row.text[:80]
+
+
 def test_surrogates_keep_identity_and_type(spark, docs, none):
     # Made-up people, addresses and numbers.
     text = "Mrs. Anna Berg, ANNA.b@x.com, anna.b@X.com, +1 (323) 555-9830, (323) 555-9830, 10.0.0.1, 4111 1111 1111 1111"
