@@ -10,7 +10,7 @@ are counted on pages that mark their main text themselves, by an ``article`` or
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -37,6 +37,10 @@ BOILERPLATE_WORDS = re.compile(
     r"|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*"
     r"|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
+#: Names that tell what surrounds an element or what it is about, not what it is.
+QUALIFIED = re.compile(r"(?i)(?<!\S)(?:no|has|with|without|hide|category|tag|topic)[-_]\S+")
+#: Characters of a block that counts as a paragraph.
+PARAGRAPH = 80
 PLAIN, SIDE, CORE = range(3)
 #: Weight of the general habit of an element kind against its count below one kind of parent.
 _BACKING = 5.0
@@ -47,7 +51,9 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.parents, self.kinds = [-1], [PLAIN]
+        self.parents, self.kinds, self.tags = [-1], [PLAIN], [""]
+        #: Nodes that only their names announce as boilerplate.
+        self._announced: set[int] = set()
         self.lengths, self.linked = [0], [0]
         self.texts: list[tuple[int, list[str]]] = []
         self._open = [("", 0)]
@@ -55,6 +61,8 @@ class PageTree(HTMLParser):
         self._fresh = True
         self.feed(html or "")
         self.close()
+        if self._announced:
+            self._weigh_names()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._hidden:
@@ -63,7 +71,8 @@ class PageTree(HTMLParser):
             self._hidden = tag
             return
         marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        kind = SIDE if tag in BOILERPLATE or BOILERPLATE_WORDS.search(marks) else CORE if tag in MAIN else PLAIN
+        announced = tag not in BOILERPLATE and tag != "body" and BOILERPLATE_WORDS.search(QUALIFIED.sub("", marks))
+        kind = SIDE if tag in BOILERPLATE or announced else CORE if tag in MAIN else PLAIN
         if tag == "a":
             self._link = tag
         if tag not in BLOCKS and (kind == PLAIN or tag in VOID):
@@ -75,13 +84,18 @@ class PageTree(HTMLParser):
             self._open.pop()
         if tag not in VOID:
             self.parents.append(self._open[-1][1])
-            self.kinds.append(CORE if tag == "body" and kind == SIDE else kind)
+            self.kinds.append(kind)
+            self.tags.append(tag)
+            if announced:
+                self._announced.add(len(self.kinds) - 1)
             self.lengths.append(0)
             self.linked.append(0)
             self._open.append((tag, len(self.parents) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only a drawing closes itself; other hidden elements stay open despite the slash.
+        if tag != "svg":
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self._hidden:
@@ -106,6 +120,55 @@ class PageTree(HTMLParser):
         self.lengths[node] += size
         self.linked[node] += size * bool(self._link)
 
+    def _around(self, node: int) -> set[int]:
+        """``node`` and all nodes that hold it."""
+        found = set()
+        while node > 0:
+            found.add(node)
+            node = self.parents[node]
+        return found
+
+    def _weigh_names(self) -> None:
+        """Take back the boilerplate kind of nodes whose names only describe the layout.
+
+        Nodes around the main element are layout. If no paragraph of it (or of a page
+        without one) stands outside announced nodes, those around most of them are too.
+        An article is one whatever its names, except within another article or announced
+        boilerplate, where it is a comment or a teaser.
+        """
+        sizes = self.lengths.copy()
+        for node in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[node]] += sizes[node]
+        marked = [node for node, tag in enumerate(self.tags) if tag in MAIN]
+        main = max(marked, key=lambda node: (self.tags[node] == "main", sizes[node]), default=0)
+        layout = self._around(main)
+
+        groups: dict[int, int] = defaultdict(int)
+        within, apart, loose = [main == 0], [False], False
+        for node in range(1, len(sizes)):
+            parent = self.parents[node]
+            within.append(within[parent] or node == main)
+            apart.append(apart[parent] or node in self._announced and node not in layout)
+            if self.tags[node] in BOILERPLATE:
+                within[node] = False
+            if within[node] and self.lengths[node] >= PARAGRAPH and 2 * self.linked[node] <= self.lengths[node]:
+                groups[parent if self.tags[node] == "p" else node] += self.lengths[node]
+                loose = loose or not apart[node]
+        if groups and not loose:
+            layout |= self._around(max(groups, key=groups.get))
+
+        inside = [False]
+        for node in range(1, len(sizes)):
+            parent = self.parents[node]
+            inside.append(
+                inside[parent] or self.tags[parent] == "article" or parent in self._announced and self.kinds[parent] == SIDE
+            )
+            if node in self._announced:
+                if self.tags[node] in MAIN and (node in layout or not inside[node]):
+                    self.kinds[node] = CORE
+                elif node in layout:
+                    self.kinds[node] = PLAIN
+
     def looks(self) -> list[int]:
         """Class of each node's own text, by its length and share of linked text."""
         return [

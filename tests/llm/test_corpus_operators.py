@@ -223,3 +223,27 @@ def test_main_text_leaves_out_everything_else(spark):
     blocks = texts[0].split("\n\n")
     assert blocks[0] == "Head line" and len(blocks) == 5 and blocks[1].startswith("Paragraph 0 tells a part of the story & more")
     assert texts[30] == texts[31] == ""
+
+
+def test_main_text_survives_names_of_the_layout(spark):
+    # Made-up pages.
+    body = "".join(
+        f"<p>Paragraph {n} tells a part of the story, in enough words to be read as a paragraph of its own.</p>" for n in range(3)
+    )
+    comments = (
+        "<div class='comments'><article class='comment'><p>First! I liked this long story very much, and I thank you all"
+        " for writing it down.</p></article></div>"
+    )
+    page = "<html><body class='no-sidebar'><nav><a href=/>Home</a></nav>{}<footer>us</footer></body></html>"
+    layouts = [
+        "<article>{}</article>", "<main class='site-main no-sidebar'>{}</main>", "<article class='post category-social'>{}</article>",
+        "<article class='social'>{}</article>", "<div class='sidebar-layout'><main>{}</main></div>",
+        "<article><div class='social-entry'>{}</div></article>", "<svg class='icon'/><article>{}</article>",
+    ]
+    rows = [(n, page.format(layouts[0].format(body + comments))) for n in range(100, 120)]
+    rows += [(n, page.format(layout.format(body) + comments)) for n, layout in enumerate(layouts)]
+    rows.append((len(layouts), page.format(f"<div class='sidebar-layout'>{body}</div>")))
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    for row in pages.select("page_id", main_text.main_text_extractor(pages)("html").alias("text")).collect():
+        blocks = row.text.split("\n\n")
+        assert len(blocks) == 3 and all(block.startswith("Paragraph") for block in blocks), (row.page_id, row.text)
