@@ -160,3 +160,37 @@ def test_redaction_reaches_every_depth(spark):
     values = {e.key: e.value for e in entries}
     assert json.loads(values["list"])[1] == {"y": 2}
     assert "yes" in values["a_b_c"]
+
+
+def test_redaction_of_json_text_covers_whole_values(spark):
+    import hashlib
+    import json
+
+    from pyspark.sql import functions as F
+
+    from storylens.functions.props import redact_text
+
+    def digest(value):
+        return hashlib.sha256(value.encode()).hexdigest()
+
+    # Made-up addresses and personnel numbers.
+    members = [
+        {"GPN": "123", "k": 1}, {"GPN": "12345"}, {"GPN": ["00012345", "a]b"]}, {"gpn": {"a": [{"b": "00012345"}]}, "k": "x"},
+        {"GPN": 12345}, {"GPN": None}, {"GPN": ""}, {"Email": {"a": {"b": "a@example.com"}, "c": "b@example.com"}, "k": 2},
+        {"GPN": '12345 "x"'},
+    ]
+    hashes = [
+        {"GPN": digest("123"), "k": 1}, {"GPN": digest("12345")}, {"GPN": digest('["00012345","a]b"]')},
+        {"gpn": digest('{"a":[{"b":"00012345"}]}'), "k": "x"}, {"GPN": digest("12345")}, {"GPN": None}, {"GPN": digest("")},
+        {"k": 2},
+    ]
+
+    def compact(value):
+        return json.dumps(value, separators=(",", ":"))
+
+    texts = [compact(members), compact([compact(members)]), '[{"GPN":"00012345', '[{"GPN":["00012345', "[" + '{"GPN":"1"},' * 5000 + "1]"]
+    df = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, text string")
+    got = [row.r for row in df.orderBy("n").select(redact_text(F.col("text"), lambda c: F.sha2(c, 256)).alias("r")).collect()]
+    assert json.loads(got[0])[:-1] == hashes and json.loads(json.loads(got[1])[0])[:-1] == hashes
+    assert not any("12345" in text or "@example" in text for text in got)
+    assert got[4].count(digest("1")) == 5000
