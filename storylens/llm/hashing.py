@@ -19,14 +19,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _byte_set(keep) -> np.ndarray:
+def byte_set(keep) -> np.ndarray:
     return np.array([keep(code) for code in range(256)])
 
 
 #: Words are runs of anything but ASCII white space.
-SPACED = _byte_set(lambda code: code != 0x20 and not 0x09 <= code <= 0x0D)
+SPACED = byte_set(lambda code: code != 0x20 and not 0x09 <= code <= 0x0D)
 #: Words are runs of ASCII letters and digits and of all non-ASCII characters.
-ALPHANUMERIC = _byte_set(lambda code: code >= 0x80 or chr(code).isalnum())
+ALPHANUMERIC = byte_set(lambda code: code >= 0x80 or chr(code).isalnum())
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -48,9 +48,8 @@ def lowered_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
 
 
-def word_hashes(text: str | None, word_bytes: np.ndarray = SPACED) -> np.ndarray:
-    """One hash per word of the lower-cased text, in order; none for an empty text."""
-    data = lowered_bytes(text)
+def hashed_words(data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word in the bytes of a text, in order."""
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = word_bytes[data]
     edges = np.flatnonzero(np.diff(inside))
@@ -58,7 +57,12 @@ def word_hashes(text: str | None, word_bytes: np.ndarray = SPACED) -> np.ndarray
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(text: str | None, word_bytes: np.ndarray = SPACED) -> np.ndarray:
+    """One hash per word of the lower-cased text, in order; none for an empty text."""
+    return hashed_words(lowered_bytes(text), word_bytes)[2]
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
