@@ -281,11 +281,15 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` but for all near duplicates of a group except the one with the smallest id.
 
     Repeated rows count as duplicates too. Rows with a NULL id are kept, since no
-    other row can stand for them for certain.
+    other row can stand for them for certain. Rows that share an id and differ in text
+    go only if each of them is a near duplicate of a document with a smaller id.
     """
-    extra = near_duplicate_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    kept = docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
-    repeats = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").limit(1).count()
-    if not repeats:
+    groups = near_duplicate_groups(docs.select("doc_id", "text")).where("doc_id is not null")
+    extra = groups.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min(F.col("doc_id") != F.col("component_id")).alias("_goes")
+    ).where("_goes").select("_id")
+    kept = docs.join(extra, docs["doc_id"] == extra["_id"], "left_anti")
+    repeats = docs.groupBy("doc_id").agg(F.count("*").alias("_rows")).where("_rows > 1 and doc_id is not null").limit(1)
+    if repeats.isEmpty():
         return kept
     return kept.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(kept.where("doc_id is null"))

@@ -162,15 +162,41 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _merged(spans: Column) -> Column:
+    """Disjoint stretches of text that the spans cover, in order."""
+    def step(merged: Column, span: Column) -> Column:
+        last = F.get(merged, F.size(merged) - 1)
+        own = F.struct(span["start"].alias("start"), span["end"].alias("end"))
+        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(span["start"] < last["end"], F.concat(
+            F.slice(merged, F.lit(1), F.size(merged) - 1), F.array(wider)
+        )).otherwise(F.concat(merged, F.array(own)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start: int, end: int>>"), step)
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark`` and ``n_chars`` counted anew."""
-    longest_first = F.array_sort(
-        F.array_distinct(F.transform("secret_spans", lambda s: s["value"])),
-        lambda one, two: F.length(two) - F.length(one),
-    )
-    cleaned = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
-    found = find_secrets(docs).withColumn("text", F.when(F.size("secret_spans") > 0, cleaned).otherwise(F.col("text")))
+    """``docs`` with every secret in ``text`` replaced by ``mark`` and ``n_chars`` counted anew.
+
+    Finds that overlap are replaced as one, so no part of a secret stays.
+    """
+    text, names = F.col("text"), {name.lower() for name in docs.columns}
+    held = "secret_spans"
+    kept = held + "_kept"
+    while kept in names:
+        kept += "_"
+    found = find_secrets(docs.withColumn(kept, F.col(held)) if held in names else docs).withColumn(held, _merged(F.col(held)))
+    pieces = F.transform(F.col(held), lambda span, at: F.concat(
+        _between(text, F.coalesce(F.get(F.col(held), at - 1)["end"], F.lit(0)), span["start"]), F.lit(mark)
+    ))
+    rest = _between(text, F.get(F.col(held), F.size(held) - 1)["end"], F.length(text))
+    cleaned = F.concat(F.array_join(pieces, ""), rest)
+    found = found.withColumn("text", F.when(F.size(held) > 0, cleaned).otherwise(text))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(
-            F.size("secret_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(docs.columns)
+            F.size(held) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return found.select(*(F.col(kept).alias(name) if name.lower() == held else name for name in docs.columns))
+
+
+def _between(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, start + 1, end - start)

@@ -60,6 +60,8 @@ def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         (text_features(text), int(label))
         for batch in batches for text, label in zip(batch["text"], batch["toxic"], strict=True)
     ]
+    if len({label for _, label in examples}) < 2:
+        return
     weights = fit_weights(examples)
     places = np.flatnonzero(weights)
     yield pd.DataFrame({"place": places, "weight": weights[places]})
@@ -76,7 +78,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame):
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; a repeated id counts as toxic
     if any of its rows says so, NULL labels are left out). At most
     ``FIT_DOCUMENTS`` labelled documents are used, taken by a hash of their id,
-    so refits agree. Without labelled documents every score is one half.
+    so refits agree. Without labelled documents of both kinds nothing can be told apart,
+    and every score is 0.
     """
     spark = docs.sparkSession
     sample = (
@@ -89,6 +92,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame):
         .repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
         .select("text", "toxic").mapInPandas(_fit, "place long, weight double").toPandas()
     )
+    if rows.empty:
+        return lambda text: F.lit(0.0)
     model = spark.sparkContext.broadcast((rows["place"].to_numpy(), rows["weight"].to_numpy()))
 
     @F.pandas_udf("double")
