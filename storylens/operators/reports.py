@@ -453,6 +453,24 @@ def overview_kpis(ev: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def monthly_division_kpis(ev: DataFrame) -> DataFrame:
+    """Headline figures per month and visitor division, with the division's share of the month.
+
+    Someone who clicked in two divisions in a month counts in both.
+    """
+    dated = ev.withColumn("month", F.date_format("session_date", "yyyy-MM"))
+    months = dated.groupBy(F.col("month").alias("_month")).agg(
+        F.count("*").alias("_events"), distinct_people().alias("_people")
+    )
+    kpis = overview_kpis(dated, ("month", "visitor_division"))
+    return kpis.join(months, kpis["month"].eqNullSafe(months["_month"])).select(
+        "month", "visitor_division", "events", "people", "sessions", "stories", "reads", "likes", "open_forms", "submits",
+        "send_invites", "open_invites", "clicks_per_person", "views_per_person", "invite_conversion_pct",
+        pct(F.col("events"), F.col("_events")).alias("event_share_pct"),
+        pct(F.col("people"), F.col("_people")).alias("people_share_pct"),
+    ).orderBy("month", "visitor_division")
+
+
 def _session_lengths(ev: DataFrame) -> DataFrame:
     return ev.groupBy("session_key").agg(F.count(F.lit(1)).alias("n"))
 

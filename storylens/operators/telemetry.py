@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylens import settings
 from storylens.functions import props as P
 from storylens.functions.identity import sha256_hex
+from storylens.functions.measures import exact_median, pct
 from storylens.operators.sketches import suppress_small_groups
 
 FIELDS = (*settings.PAGE_FIELDS, *settings.VIDEO_FIELDS, *settings.SEARCH_FIELDS)
@@ -239,6 +240,44 @@ def session_profiles(raw: DataFrame, min_events: int = settings.MIN_SESSION_EVEN
     )
 
 
+def search_outcomes(raw: DataFrame, min_users: int = settings.MIN_GROUP_USERS,
+                    slice_sec: int = settings.SESSION_SLICE_SEC) -> DataFrame:
+    """Per search term: searches, users and how the searches ended.
+
+    A search is ``clicked`` if the next search event of its session is a click on a result,
+    ``retried`` if it is another search and ``abandoned`` if there is none. Equal rows count
+    once. A session may be very large, so events are ordered within slices of
+    ``slice_sec`` seconds, and the last event of a slice takes its successor from the
+    first event of the session's next slice.
+    """
+    found = raw.where(F.col("name").isin("SEARCH_QUERY", "SEARCH_RESULT_CLICK") & F.col("session_Id").isNotNull())
+    term = F.btrim(F.regexp_replace(F.lower("queryText"), r"[ \t\r\n]+", " "))
+    events = extract_dimensions(found.distinct()).select(
+        "session_Id", "user_Id", "timestamp", (F.col("name") == "SEARCH_RESULT_CLICK").alias("is_click"), term.alias("term"),
+        F.floor(F.unix_seconds("timestamp") / F.lit(slice_sec)).alias("_slice"),
+    )
+    order = Window.partitionBy("session_Id", "_slice").orderBy("timestamp", "is_click", "term")
+    event = F.struct("timestamp", "is_click")
+    starts = events.groupBy("session_Id", "_slice").agg(F.min(event).alias("_start")).select(
+        "session_Id", "_slice", F.lead("_start").over(Window.partitionBy("session_Id").orderBy("_slice")).alias("_after")
+    )
+    searches = (
+        events.withColumn("_next", F.lead(event).over(order)).where("not is_click")
+        .join(starts, ["session_Id", "_slice"])
+        .withColumn("_next", F.coalesce("_next", "_after")).where("term <> ''")
+    )
+    wait = (F.unix_micros("_next.timestamp") - F.unix_micros("timestamp")) / F.lit(1e6)
+    return searches.groupBy("term").agg(
+        F.count("*").alias("searches"), F.count_distinct("user_Id").alias("users"),
+        F.count_if(F.col("_next.is_click")).alias("clicked"), F.count_if(~F.col("_next.is_click")).alias("retried"),
+        F.count_if(F.col("_next").isNull()).alias("abandoned"),
+        exact_median(F.when(F.col("_next.is_click"), wait)).alias("median_sec_to_click"),
+    ).where(F.col("users") >= min_users).select(
+        "term", "searches", "users", "clicked", "retried", "abandoned",
+        pct(F.col("clicked"), F.col("searches")).alias("success_pct"), "median_sec_to_click",
+    )
+
+
 def identity_comparison(raw: DataFrame, as_of=settings.DEFAULT_AS_OF,
                         lookback_days: int = settings.IDENTITY_LOOKBACK_DAYS) -> DataFrame:
     """Distinct personnel numbers against distinct user ids over recent clicks (exact)."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storylens.operators import explore, quality
+from storylens.operators import audience, explore, quality
 from storylens import settings
 from storylens.plans.reference import over_enriched
 from storylens.plans.warehouse import Warehouse
@@ -109,6 +109,12 @@ def top_story_per_division(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL of the audit jobs over the enriched fact's table expressions
 # (see ``storylens.plans.reference``); tests compare the jobs with it.
+
+def reidentification_audit(spark: SparkSession, root: str) -> DataFrame:
+    """People whom the published attributes would single out, as columns are added."""
+    return audience.reidentification_audit(Warehouse.of(spark, root).published())
+
+
 EXCLUSION_SUMMARY_SQL = over_enriched("""
 select coalesce(exclusion_reason, 'Reported') as reason, count(*) as events,
        coalesce(count(*) * 100.0 / nullif((select count(*) from enriched_events), 0), 0) as pct,

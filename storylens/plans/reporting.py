@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storylens import settings
 from storylens.operators import catalog as cat_ops
-from storylens.operators import journeys, reports
+from storylens.operators import audience, journeys, reports
 from storylens.plans.reference import over_enriched
 from storylens.plans.warehouse import Warehouse
 
@@ -132,6 +132,32 @@ def calendar_activity(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL of the report jobs over the enriched fact's table expressions
 # (see ``storylens.plans.reference``); tests compare the jobs with it.
+
+def read_session_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of actions per session, with counts."""
+    return journeys.session_paths(_pub(spark, root))
+
+
+def story_reach_by_division(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each division's active visitors who read each story."""
+    return journeys.reach_by_division(_pub(spark, root))
+
+
+def monthly_division_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures per month and visitor division over all enriched events."""
+    return reports.monthly_division_kpis(_all(spark, root))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of first-time visitors and who of them comes back."""
+    return audience.visitor_retention(_pub(spark, root))
+
+
+def recommend_stories(spark: SparkSession, root: str) -> DataFrame:
+    """Active stories each reader has not read, from what people with shared reads have read."""
+    return audience.recommend_stories(_pub(spark, root))
+
+
 DAILY_STATS_SQL = over_enriched(reports.DAILY_STATS_SQL)
 HOURLY_SUMMARY_SQL = over_enriched(reports.HOURLY_SUMMARY_SQL)
 STORY_STATS_SQL = over_enriched(reports.STORY_STATS_SQL)
@@ -287,13 +313,3 @@ select count(*) as sessions, avg(c) as mean_clicks, stddev_samp(c) as std_clicks
        quantile_cont(c, 0.5) as median, quantile_cont(c, 0.75) as q3
 from n
 """)
-
-
-def read_session_paths(spark: SparkSession, root: str) -> DataFrame:
-    """Sequences of actions per session, with counts."""
-    return journeys.session_paths(_pub(spark, root))
-
-
-def story_reach_by_division(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each division's active visitors who read each story."""
-    return journeys.reach_by_division(_pub(spark, root))

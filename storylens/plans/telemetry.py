@@ -69,6 +69,11 @@ def session_profiles(spark: SparkSession, root: str) -> DataFrame:
     return tel.session_profiles(_raw(spark, root))
 
 
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How searches for each term end: a clicked result, another search or nothing."""
+    return tel.search_outcomes(_raw(spark, root))
+
+
 def identity_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Distinct personnel numbers against distinct user ids over recent clicks."""
     return tel.identity_comparison(_raw(spark, root))
