@@ -38,6 +38,11 @@ def status_of(code) -> F.Column:
     return expr.otherwise(F.lit("pending"))
 
 
+def list_day(text: Column) -> Column:
+    """Date of a story list's time text, ISO or day first with slashes; NULL for other shapes."""
+    return F.when(~text.rlike(r"^\s*\d+\.\d+\."), F.to_date(parse_export_timestamp(text)))
+
+
 def title_lookup(titles: DataFrame) -> DataFrame:
     """One title per trimmed id: the smallest non-NULL title."""
     return (
@@ -85,8 +90,7 @@ def refresh_catalog(story_list: DataFrame, titles: DataFrame, org: DataFrame) ->
 
     status_id = F.col("Status_Id").try_cast("int") if hasattr(F.Column, "try_cast") else F.expr("try_cast(Status_Id as int)")
     listed_status = status_of(status_id)
-    created = F.to_date(parse_export_timestamp(F.col("Created")))
-    modified = F.to_date(parse_export_timestamp(F.col("Modified")))
+    created, modified = list_day(F.col("Created")), list_day(F.col("Modified"))
     vanished = F.col("list_date") < F.col("newest_list_date")
     listed_deleted_date = F.when(listed_status == "deleted", modified)
     status = F.when(vanished, F.lit("deleted")).otherwise(listed_status)

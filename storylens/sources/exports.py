@@ -15,6 +15,7 @@ pipe) is the one that makes their header line name the expected columns.
 from __future__ import annotations
 
 import csv
+import warnings
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,10 @@ STORY_LIST_COLUMNS = ["ID", "Story", "Story_Title", "Status_Id", "TopicKeys", "E
 STORY_LIST_REQUIRED = ("ID", "Story")
 # Headings, as simplified by ``heading``, that differ from the simplified column name.
 EXPORT_HEADINGS = {"timestamp": "timestamp_utc", "gpn": "CP_GPN", "linklabel": "CP_Link_label"}
-STORY_LIST_HEADINGS = {"storyid": "ID", "storytext": "Story", "titel": "Story_Title", "keys": "TopicKeys"}
+# An entry with a star stands for every heading that ends in it.
+STORY_LIST_HEADINGS = {"storyid": "ID", "storytext": "Story", "titel": "Story_Title", "*keys": "TopicKeys"}
+# Headings of a title file's title column; the first that a file has counts.
+TITLE_HEADINGS = ("title", "titel", "name", "displayname", "display name")
 # A list without a status column holds approved stories only.
 DEFAULT_STATUS_CODE = "1"
 
@@ -45,9 +49,11 @@ def heading(name: str) -> str:
 def columns_by_meaning(headings: list[str], columns: list[str], other: dict[str, str]) -> dict[str, list[str]]:
     """Headings of a file for each known column; the column's own name comes first, then alphabetically."""
     known = {heading(column): column for column in columns}
+    endings = {key[1:]: column for key, column in other.items() if key.startswith("*")}
     found: dict[str, list[str]] = defaultdict(list)
     for name in sorted(headings, key=lambda h: (heading(h) not in known, h)):
-        column = known.get(heading(name)) or other.get(heading(name))
+        column = known.get(heading(name)) or other.get(heading(name)) or next(
+            (column for ending, column in endings.items() if heading(name).endswith(ending)), None)
         if column:
             found[column].append(name)
     return found
@@ -164,3 +170,40 @@ def read_story_list(spark: SparkSession, path: str, list_date) -> DataFrame:
     if "Status_Id" not in columns_by_meaning(raw.columns, STORY_LIST_COLUMNS, STORY_LIST_HEADINGS):
         out = out.withColumn("Status_Id", F.lit(DEFAULT_STATUS_CODE))
     return out.withColumn("list_date", F.lit(list_date).cast("date"))
+
+
+def read_titles(spark: SparkSession, path: str) -> DataFrame:
+    """``story_id`` and ``story_title`` from the most recently modified title file under ``path``.
+
+    The file has a header line with an ``ID`` and a title column (see ``TITLE_HEADINGS``) in
+    any case and order, separated by comma, semicolon, tab or pipe. Ids are trimmed, titles
+    stay as they are; an id with several titles keeps its first. Without a usable file there
+    is a warning and no title.
+    """
+    none = spark.createDataFrame([], "story_id string, story_title string")
+    newest = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        .select("path", "modificationTime").orderBy(F.desc("modificationTime"), F.desc("path")).first()
+    )
+    lines = first_lines(spark, newest.path, "*").first() if newest else None
+    if lines is None:
+        warnings.warn(f"no title file in {path}; stories keep their own titles", stacklevel=2)
+        return none
+    for separator in SEPARATORS:
+        names = [name.strip().lower() for name in next(csv.reader([lines.first_line], delimiter=separator), [])]
+        titled = [names.index(title) for title in TITLE_HEADINGS if title in names]
+        if "id" in names and titled:
+            break
+    else:
+        warnings.warn(f"no id and title column in {newest.path}; stories keep their own titles", stacklevel=2)
+        return none
+    places = [f"_{place}" for place in range(len(names))]
+    rows = (
+        spark.read.schema(", ".join(f"{place} string" for place in places)).option("header", True).option("sep", separator)
+        .option("enforceSchema", True).option("multiLine", True).option("escape", '"').csv(newest.path)
+    )
+    titles = rows.select(
+        F.trim(places[names.index("id")]).alias("story_id"), F.col(places[titled[0]]).alias("story_title"),
+        F.monotonically_increasing_id().alias("_line"),
+    ).where("story_id <> '' and story_title <> ''")
+    return titles.groupBy("story_id").agg(F.min_by("story_title", "_line").alias("story_title"))
