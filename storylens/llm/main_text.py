@@ -31,6 +31,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style noscript template title textarea iframe svg object".split())
 BOILERPLATE = frozenset("aside button dialog footer form header menu nav select".split())
 MAIN = frozenset("article main".split())
+#: Blocks that hold running text; an inline element in them never splits it.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Text right inside these forms a paragraph of its own.
+OUTER = frozenset(("", "html", "body"))
 #: Words in ``class``, ``id`` or ``role`` that announce something other than main text.
 BOILERPLATE_WORDS = re.compile(
     r"(?i)(?:^|[^a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav"
@@ -75,7 +79,8 @@ class PageTree(HTMLParser):
         kind = SIDE if tag in BOILERPLATE or announced else CORE if tag in MAIN else PLAIN
         if tag == "a":
             self._link = tag
-        if tag not in BLOCKS and (kind == PLAIN or tag in VOID):
+        running = tag not in BOILERPLATE and self._open[-1][0] in RUNNING
+        if tag not in BLOCKS and (kind == PLAIN or tag in VOID or running):
             if tag == "br":
                 self.handle_data(" ")
             return
@@ -83,14 +88,17 @@ class PageTree(HTMLParser):
         if self._open[-1][0] == "p" and tag in BLOCKS or self._open[-1][0] == tag and tag in ("li", "dd", "dt", "option"):
             self._open.pop()
         if tag not in VOID:
-            self.parents.append(self._open[-1][1])
-            self.kinds.append(kind)
-            self.tags.append(tag)
+            self._open.append((tag, self._add_node(tag, kind)))
             if announced:
                 self._announced.add(len(self.kinds) - 1)
-            self.lengths.append(0)
-            self.linked.append(0)
-            self._open.append((tag, len(self.parents) - 1))
+
+    def _add_node(self, tag: str, kind: int) -> int:
+        self.parents.append(self._open[-1][1])
+        self.kinds.append(kind)
+        self.tags.append(tag)
+        self.lengths.append(0)
+        self.linked.append(0)
+        return len(self.parents) - 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         # Only a drawing closes itself; other hidden elements stay open despite the slash.
@@ -111,10 +119,15 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._hidden:
             return
-        node = self._open[-1][1]
+        tag, node = self._open[-1]
         if self._fresh:
+            if tag in OUTER:
+                if not data.strip():
+                    return
+                node = self._add_node("p", PLAIN)
             self.texts.append((node, []))
             self._fresh = False
+        node = self.texts[-1][0]
         self.texts[-1][1].append(data)
         size = len(data.strip())
         self.lengths[node] += size
@@ -248,9 +261,16 @@ def content_marginals(tree: PageTree, moves: list, looks: list) -> list[float]:
 
 
 def page_text(html: str | None, moves: list, looks: list) -> str:
-    """Text blocks of the nodes that are likelier content than not, two line feeds apart."""
+    """Text blocks of the nodes that are likelier content than not, two line feeds apart.
+
+    If there are none, all text outside boilerplate counts, so a short or bare page keeps its text.
+    """
     tree = PageTree(html)
     chances = content_marginals(tree, moves, looks)
+    if not any(chances[node] > 0.5 for node, _ in tree.texts):
+        chances = [1.0]
+        for parent, kind in zip(tree.parents[1:], tree.kinds[1:], strict=True):
+            chances.append(chances[parent] * (kind != SIDE))
     blocks = (" ".join("".join(parts).split()) for node, parts in tree.texts if chances[node] > 0.5)
     return "\n\n".join(block for block in blocks if block)
 

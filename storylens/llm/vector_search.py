@@ -32,15 +32,20 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 
 def score_bound(query_norm, centre_distance, radius, norm):
-    """Highest inner product of a query with vectors of at most ``norm`` within ``radius`` of a centre."""
+    """Highest inner product of a query with vectors of at most ``norm`` within ``radius`` of a centre.
+
+    Bounds are computed in floating point and leave room for its rounding; scores are integers.
+    """
     nearest = np.maximum(0, centre_distance - radius - 1e-6)
-    return np.minimum(query_norm * norm, (query_norm**2 + norm**2 - nearest**2) / 2) + 1e-3
+    squares = query_norm**2 + norm**2
+    return np.minimum(query_norm * norm, (squares - nearest**2) / 2) + 1e-3 + 1e-11 * squares
 
 
 class Page:
     """A page of the tree: leaves around centres chosen from its own vectors."""
 
-    def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, whole: np.ndarray):
+        vectors = whole.astype(float)
         self.centre = vectors.mean(axis=0)
         chosen = vectors[:: _LEAF_VECTORS]
         squares = (vectors**2).sum(axis=1)
@@ -51,12 +56,13 @@ class Page:
             to_centre = _distances(vectors[at], chosen[leaf])
             self.leaves.append((
                 chosen[leaf], to_centre.max(), np.sqrt(squares[at].max()), _distances(chosen[leaf], self.centre),
-                rows[at], ids[at], vectors[at], to_centre, np.sqrt(squares[at]),
+                rows[at], ids[at], whole[at], to_centre, np.sqrt(squares[at]),
             ))
         self.radii, self.norms, self.above = (np.array([leaf[n] for leaf in self.leaves]) for n in (1, 2, 3))
 
-    def search(self, row: int, query: np.ndarray, least: float, count: int) -> list[tuple[int, int]]:
+    def search(self, row: int, whole: np.ndarray, least: float, count: int) -> list[tuple[int, int]]:
         """(score, id) of the best ``count`` vectors other than ``row`` that score at least ``least``."""
+        query = whole.astype(float)
         norm = float(np.sqrt(query @ query))
         apart = np.abs(_distances(query, self.centre) - self.above)
         queue = [(-bound, n, False) for n, bound in enumerate(score_bound(norm, apart, self.radii, self.norms))]
@@ -71,7 +77,7 @@ class Page:
                 continue
             near = score_bound(norm, np.abs(distance - to_centre), 0, norms) >= least
             near &= rows != row
-            scores = vectors[near] @ query
+            scores = vectors[near] @ whole
             for score, vec_id in zip(scores, ids[near], strict=True):
                 entry = (int(score), -int(vec_id))
                 if len(best) < count:
@@ -87,12 +93,12 @@ def _search_page(count: int):
     def search(page: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(page) and len(queries):
-            vectors = np.stack(page["vector"]).astype(float)
+            vectors = np.stack(page["vector"]).astype(np.int64)
             tree = Page(page["row"].to_numpy(), page["vec_id"].to_numpy(), vectors)
             for row, query_id, vector, least in zip(
                 queries["row"], queries["vec_id"], queries["vector"], queries["least"], strict=True
             ):
-                hits = tree.search(row, np.asarray(vector, float), least, count)
+                hits = tree.search(row, np.asarray(vector, np.int64), least, count)
                 found += [(row, query_id, vec_id, score) for score, vec_id in hits]
         return pd.DataFrame(found, columns=["query_row", "query_id", "vec_id", "score"]).astype("int64")
 
@@ -160,7 +166,8 @@ def top_inner_products(vectors: DataFrame, is_query, count: int = NEIGHBOURS) ->
     asked = queries.select("row", "vec_id", "vector", "norm", "route", own_page.alias("page"), block.alias("block"))
     first = stored(search(asked.withColumn("least", F.lit(float("-inf")))), "first-hits")
     reached = first.groupBy(F.col("query_row").alias("row")).agg(
-        F.when(F.count("*") >= count, F.min("score")).otherwise(F.lit(float("-inf"))).cast("double").alias("least")
+        F.when(F.count("*") >= count, F.min("score") - F.abs(F.min("score")) * 1e-15)
+        .otherwise(F.lit(float("-inf"))).cast("double").alias("least")
     )
     near_centres = centres[nodes["route"]]
 
