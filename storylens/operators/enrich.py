@@ -142,7 +142,7 @@ def _order_struct(order_cols: list[str]) -> Column:
 
 def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
                     tie_break: tuple[str, ...] = (),
-                    slice_sec: int = settings.SESSION_SLICE_SEC) -> DataFrame:
+                    slice_sec: int = settings.SESSION_SLICE_SEC, slice_chars: int = 12) -> DataFrame:
     """Adds order, previous event, gaps, gap bucket and read dwell within each session.
 
     Rows order by timestamp then label (NULLs first) and then ``tie_break``
@@ -155,7 +155,8 @@ def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
     summary (row count, first and last row) gives each slice its row offset and
     the neighbouring rows across its edges. A session spans one local day, so it
     splits into at most 86,400 / ``slice_sec`` parts; summaries hold one row per
-    slice, not per event. Sessions with NULL timestamps form one slice.
+    slice, not per event. Rows without a timestamp are sliced by the
+    first ``slice_chars`` characters of their label.
     """
     order_cols = ["timestamp", "label", *tie_break]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
@@ -163,7 +164,11 @@ def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
         "_slice",
         F.coalesce(F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(slice_sec)), F.lit(-1)).cast("bigint"),
     )
-    part = ["session_key", "_slice"]
+    # Without a time, rows order by label, so labels with the same start form a slice.
+    ev = ev.withColumn("_label_slice", F.coalesce(
+        F.when(F.col("timestamp").isNull(), F.substring("label", 1, slice_chars)), F.lit("")
+    ))
+    part = ["session_key", "_slice", "_label_slice"]
     w = Window.partitionBy(*part).orderBy(*order)
     local = ev.withColumns({
         "_pos": F.row_number().over(w),
@@ -181,7 +186,7 @@ def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
         F.max_by(F.struct("timestamp", "name"), key).alias("_last"),
         F.min_by(F.struct("timestamp", "action_type", "story_id"), key).alias("_first"),
     )
-    ws = Window.partitionBy("session_key").orderBy("_slice")
+    ws = Window.partitionBy("session_key").orderBy("_slice", "_label_slice")
     edges = slices.select(
         *part,
         F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -223,7 +228,7 @@ def sequence_events(ev: DataFrame, cap_sec: float = settings.READ_DWELL_CAP_SEC,
         ),
         "read_next_story_id": F.when(is_read, next_story),
     })
-    return out.drop("_slice", "_pos", "_prev_ts", "_prev_name", "_next_ts", "_next_action",
+    return out.drop("_slice", "_label_slice", "_pos", "_prev_ts", "_prev_name", "_next_ts", "_next_action",
                     "_next_story", "_has_next", "_offset", "_before", "_after")
 
 

@@ -249,6 +249,21 @@ def test_sliced_sequence_equals_one_window(spark):
     assert sorted(orders) == list(range(1, 401))
 
 
+def test_rows_without_time_are_sliced_by_label(spark):
+    draw = random.Random(9)
+    labels = ["15Read", "15Like", "1", "é5Read", "", None, "16Read full story"]
+    rows = [(None, "click_event", "kiosk", draw.choice(["s1", None]), draw.choice(labels)) for _ in range(300)]
+    ev = ops.add_local_time(ops.classify_labels(spark.createDataFrame(rows, EVENT_DDL)))
+    columns = ["session_key", "event_order", "label", "prev_event", "read_next_action", "read_next_story_id"]
+
+    def run(slice_chars):
+        out = ops.sequence_events(ev, tie_break=("session_id",), slice_chars=slice_chars)
+        return sorted(map(repr, (tuple(row) for row in out.select(*columns).collect())))
+
+    # No characters at all make one slice.
+    assert run(0) == run(2) == run(12)
+
+
 def test_top_n_per_group_equals_one_window(spark):
     # A hot group made mostly of identical copies, ties on the order column, NULL
     # order values, a NULL group key and groups smaller than n.
