@@ -125,6 +125,36 @@ def refresh_catalog(story_list: DataFrame, titles: DataFrame, org: DataFrame) ->
     return with_authors.select(*CATALOG_COLUMNS)
 
 
+def story_history(story_list: DataFrame) -> DataFrame:
+    """Every state a story has had, with the list dates from and until which it held.
+
+    A state is the story's status, keys and author division and region. A story that a later
+    export lacks is deleted from then on and keeps its other values. If an export repeats a
+    story, its row modified last counts.
+    """
+    state = ["status", "keys", "author_division", "author_region"]
+    exports = story_list.select("list_date").distinct().withColumn("next_export", F.lead("list_date").over(Window.orderBy("list_date")))
+    rows = decode_list_lookups(story_list).select(
+        F.trim("ID").alias("story_id"), "list_date", status_of(F.col("Status_Id").try_cast("int")).alias("status"), *state[1:],
+        list_day(F.col("Modified")).alias("modified"), parse_export_timestamp(F.col("Modified")).alias("modified_at"),
+    ).where("story_id <> ''")
+    listed = rows.groupBy("story_id", "list_date").agg(
+        F.max(F.struct("modified", "modified_at", *state)).alias("row")
+    ).select("story_id", "list_date", *(f"row.{name}" for name in state))
+    over_time = Window.partitionBy("story_id").orderBy("list_date")
+    # The first export that lacks a story starts its deleted state, if it is not the next one listing it.
+    listed = listed.join(exports, "list_date").withColumn("next_listed", F.lead("list_date").over(over_time))
+    missed = listed.where("next_export is not null and not next_export <=> next_listed").withColumns(
+        {"list_date": F.col("next_export"), "status": F.lit("deleted")}
+    )
+    values = F.struct(*state)
+    changed = listed.unionByName(missed).withColumn("before", F.lag(values).over(over_time)).where(~values.eqNullSafe(F.col("before")))
+    valid_to = F.lead("list_date").over(over_time)
+    return changed.select(
+        "story_id", F.col("list_date").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"), *state
+    )
+
+
 def first_deletions(ev: DataFrame) -> DataFrame:
     """Per story, the UTC date of its earliest Delete click and who made it.
 

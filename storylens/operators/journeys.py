@@ -1,10 +1,15 @@
-"""How readers move between stories, and which divisions a story reaches."""
+"""How readers reach the story site and move between stories, and which divisions a story reaches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storylens import settings
+from storylens.functions import props
+from storylens.functions.labels import action_type_of
+from storylens.functions.measures import pct
+
 
 def session_paths(published: DataFrame) -> DataFrame:
     """Sessions, people and share of sessions per sequence of steps.
@@ -54,3 +59,45 @@ def reach_by_division(published: DataFrame) -> DataFrame:
         "story_id", "visitor_division", "story_title", F.coalesce("found", F.lit(0)).cast("long").alias("readers"),
         "active_visitors", (100.0 * F.coalesce("found", F.lit(0)) / F.col("active_visitors")).alias("reach_pct"),
     )
+
+
+def site_entries(raw: DataFrame, site: str = "/sites/s-02/", slice_sec: int = settings.SESSION_SLICE_SEC) -> DataFrame:
+    """What people did just before each visit to a site, with visits, visitors and visits with a read.
+
+    A visit is a run of events on the site's pages with no other event of the session between
+    them, so it is known by the last event elsewhere: its source. Resent events count once.
+    A session may be very large, so events are ordered within slices of ``slice_sec``
+    seconds, and a slice takes over the last source of the slices before it.
+    """
+    events = raw.where("session_Id is not null and name <> 'ClientError'").distinct().withColumn(
+        "_props", props.custom_props(F.col("customDimensions")))
+
+    def text(name: str):
+        return props.text_or_empty(props.member(F.col("_props"), name))
+
+    events = events.select(
+        "session_Id", "user_Id", "timestamp", "name", "customDimensions", "client_CountryOrRegion",
+        text("PageURL").contains(site).alias("on_site"), text("SiteName").alias("site"), text("PageName").alias("page"),
+        (action_type_of(props.member(F.col("_props"), "Link_label")) == "Read").alias("is_read"),
+        F.coalesce(F.floor(F.unix_seconds("timestamp") / F.lit(slice_sec)), F.lit(-1)).alias("slice"),
+    )
+    along = Window.partitionBy("session_Id", "slice").orderBy("timestamp", "name", "customDimensions", "user_Id", "client_CountryOrRegion")
+    placed = events.withColumn("place", F.row_number().over(along))
+    elsewhere = F.when(~F.col("on_site"), F.struct("slice", "place", "name", "site", "page"))
+    placed = placed.withColumn("source", F.last(elsewhere, ignorenulls=True).over(along))
+    earlier = Window.partitionBy("session_Id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("session_Id", "slice").agg(F.max("source").alias("source")).select(
+        "session_Id", "slice", F.last("source", ignorenulls=True).over(earlier).alias("before"))
+    opening = F.struct(
+        F.lit(None).cast("long").alias("slice"), F.lit(0).alias("place"), F.lit("(session start)").alias("name"),
+        F.lit("").alias("site"), F.lit("").alias("page"),
+    )
+    on_site = placed.where("on_site").join(before, ["session_Id", "slice"]).select(
+        "session_Id", "user_Id", "is_read", F.coalesce("source", "before", opening).alias("source"))
+    visit = F.struct("session_Id", "source.slice", "source.place")
+    return on_site.groupBy(
+        F.col("source.name").alias("source_event"), F.col("source.site").alias("source_site"), F.col("source.page").alias("source_page")
+    ).agg(
+        F.count_distinct(visit).alias("visits"), F.count_distinct("user_Id").alias("visitors"),
+        F.count_distinct(F.when(F.col("is_read"), visit)).alias("read_visits"),
+    ).withColumn("read_pct", pct(F.col("read_visits"), F.col("visits")))

@@ -9,7 +9,9 @@ from storylens import settings
 from storylens.functions.identity import normalize_gpn
 from storylens.functions.measures import distinct_people, pct
 from storylens.functions.timestamps import has_fraction, parse_export_timestamp
+from storylens.operators.merge import canonical_export_rows
 from storylens.operators.ranking import top_n_per_group
+from storylens.sources.manifest import date_suffix
 
 
 def exclusion_summary(ev: DataFrame) -> DataFrame:
@@ -191,6 +193,28 @@ def snapshot_profile(org: DataFrame) -> DataFrame:
                       fmt(F.col("_lo")).alias("first_month"), fmt(F.col("_hi")).alias("last_month"))
 
 
+def export_gaps(rows: DataFrame, files: DataFrame, days: int = 21) -> DataFrame:
+    """Per dated export and day it should cover: its events and those that only other exports hold.
+
+    An export covers the ``days`` UTC days before the date in its name. Some exports hold no
+    seconds, so an event is told by its minute, user, session and name.
+    """
+    event = ["minute", "user_id", "session_id", "name"]
+    held = canonical_export_rows(rows).withColumn("minute", F.date_trunc("minute", "timestamp")).select(
+        "source_file", *event).dropna(subset=event).distinct()
+    day = F.to_date("minute").alias("day")
+    own = held.groupBy("source_file", day).agg(F.count("*").alias("events"))
+    known = held.select(*event).distinct().groupBy(day).agg(F.count("*").alias("known_events"))
+    dated = files.select(F.col("file_name").alias("source_file"), date_suffix(F.col("file_name")).alias("until")).where("until is not null")
+    covered = dated.select("source_file", F.explode(F.sequence(F.date_sub("until", days), F.date_sub("until", 1))).alias("day"))
+    found = covered.join(own, ["source_file", "day"], "left").join(known, "day", "left").fillna(0, ["events", "known_events"])
+    missing = F.col("known_events") - F.col("events")
+    return found.select(
+        "source_file", "day", "events", "known_events", missing.alias("missing_events"),
+        pct(missing, F.col("known_events")).alias("missing_pct"),
+    )
+
+
 def latest_unmatched_events(ev: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` latest events of each person without organisation data."""
     rows = ev.filter(F.col("person_hash").isNotNull() & F.col("timestamp").isNotNull()

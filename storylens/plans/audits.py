@@ -56,6 +56,12 @@ def snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.snapshot_profile(Warehouse.of(spark, root).table("org_snapshots"))
 
 
+def audit_export_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an export lacks events that other exports hold."""
+    wh = Warehouse.of(spark, root)
+    return quality.export_gaps(wh.table("export_rows"), wh.table("export_files"))
+
+
 def latest_unmatched_events(spark: SparkSession, root: str) -> DataFrame:
     """The three latest events of each person without organisation data."""
     return quality.latest_unmatched_events(_all(spark, root))

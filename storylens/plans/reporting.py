@@ -153,6 +153,11 @@ def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
     return audience.visitor_retention(_pub(spark, root))
 
 
+def active_visitor_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active visitors for every date, overall and per division."""
+    return audience.active_visitor_trend(_pub(spark, root))
+
+
 def recommend_stories(spark: SparkSession, root: str) -> DataFrame:
     """Active stories each reader has not read, from what people with shared reads have read."""
     return audience.recommend_stories(_pub(spark, root))

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storylens import settings
+from storylens.operators import journeys
 from storylens.operators import telemetry as tel
 from storylens.plans.warehouse import read_input
 from storylens.session import prepare_session
@@ -44,6 +45,11 @@ def telemetry_redacted_export(spark: SparkSession, root: str,
     return tel.redacted_export(_raw(spark, root), as_of)
 
 
+def trace_site_entries(spark: SparkSession, root: str, site: str = "/sites/s-02/") -> DataFrame:
+    """Pages, searches and videos from which people came to the story site."""
+    return journeys.site_entries(_raw(spark, root), site)
+
+
 def search_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily search activity with estimated users and sessions."""
     return tel.search_daily_summary(_raw(spark, root))

@@ -42,6 +42,26 @@ def test_retention_counts_every_week_since_the_first(spark, visits):
     assert audience.visitor_retention(spark.createDataFrame([], "person_hash string, session_date date")).collect() == []
 
 
+def test_active_visitors_equal_a_count_per_date(spark):
+    draw = random.Random(5)
+    rows = [(f"p{draw.randrange(12)}", START + dt.timedelta(int(draw.paretovariate(0.5)) % 90), draw.choice(["Ops", "IT", None]))
+            for _ in range(120)]
+    rows += [*rows[:9], (None, START - dt.timedelta(9), "HR"), ("p1", None, "HR")]
+    known = [(person, day, division or "(Unknown)") for person, day, division in rows if person and day]
+    first, last = min(row[1] for row in known), max(row[1] for row in known)
+    expected = {}
+    for division in ("Ops", "IT", "(Unknown)", None):
+        for day in (first + dt.timedelta(n) for n in range((last - first).days + 1)):
+            counts = [
+                len({p for p, d, v in known if division in (None, v) and day - dt.timedelta(span) < d <= day}) for span in (1, 7, 28)
+            ]
+            expected[day, division] = (*counts, pytest.approx(100 * counts[0] / counts[2] if counts[2] else 0))
+    schema = "person_hash string, session_date date, visitor_division string"
+    got = audience.active_visitor_trend(spark.createDataFrame(rows, schema)).collect()
+    assert {(row[0], row[1]): tuple(row[2:]) for row in got} == expected and len(got) == len(expected)
+    assert audience.active_visitor_trend(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_exposure_equals_a_count_per_level(spark):
     draw, names = random.Random(8), ["a", "b", "c", "d"]
     rows = []
