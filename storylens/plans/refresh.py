@@ -9,7 +9,11 @@ a failed run is simply run again.
 
 Store layout (all Parquet): ``rows`` (as exported, by ``source_file``), ``files``,
 ``merged``, ``enriched`` and ``published`` (by local ``session_date``), ``catalog``,
-``organisation``, ``exclusions`` (the audit) and ``manifest``.
+``organisation``, ``exclusions`` (the audit), ``manifest`` and ``erased``.
+
+``erase_people`` removes people from all of these. The list ``erased`` holds only hashes;
+every later refresh reads it and keeps these people out. Durations and follow-up actions of
+other events are then still derived from all rows of the folder.
 """
 
 from __future__ import annotations
@@ -21,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens import settings
+from storylens.functions.identity import normalize_gpn, sha256_hex
 from storylens.functions.timestamps import to_local
 from storylens.operators import catalog as cat_ops
 from storylens.operators import enrich as ops
+from storylens.operators import people
 from storylens.operators import quality
 from storylens.operators.merge import MERGED_COLUMNS, canonical_export_rows, merge_rows, with_load_order
 from storylens.plans.warehouse import ENRICHED_COLUMNS, enrich_base, materialize, read_input
@@ -32,6 +38,7 @@ from storylens.sources import manifest as mf
 from storylens.sources.sinks import replace_partitions, write_table
 
 MANIFEST_SCHEMA = "filename string, file_hash string, row_count bigint, processed_at timestamp, date_suffix date"
+ERASED_SCHEMA = "hash string"
 # Schemas that stand in for tables a folder may lack.
 ORG_SCHEMA = "gpn string, snapshot_year int, snapshot_month int, e_mail_address string, " + ", ".join(
     f"{name} string" for name in dict.fromkeys(source for source, _ in (*settings.ORG_FIELDS, *settings.AUTHOR_FIELDS)))
@@ -71,6 +78,11 @@ def _differ(one: DataFrame, two: DataFrame) -> bool:
     return _fingerprints(one).drop("day").collect() != _fingerprints(two).drop("day").collect()
 
 
+def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of the ``session_date`` values in ``days``, which may be NULL."""
+    return rows.join(days.select(F.col("session_date").alias("_day")), F.col("session_date").eqNullSafe(F.col("_day")), "left_semi")
+
+
 def delete_clicks(merged: DataFrame) -> DataFrame:
     """Delete clicks of all merged events, for catalog reconciliation (row-local, no window)."""
     ev = ops.classify_labels(ops.add_identity(merged.withColumn("label", F.col("CP_Link_label"))))
@@ -96,7 +108,15 @@ def refresh_store(spark: SparkSession, root: str, store: str, processed_at: _dt.
     old_manifest = materialize(spark, old_manifest, "old-manifest")
     skipped = mf.detect_changed_files(listing, old_manifest).where(~F.col("to_load")).where(
         ~F.col("file_name").isin(*force_files)).select(F.col("file_name").alias("source_file"))
-    incoming = canonical_export_rows(exported.join(skipped, "source_file", "left_anti"))
+    org = _input(spark, root, "org_snapshots", ORG_SCHEMA)
+    in_folder = canonical_export_rows(exported)
+    erased = _stored(spark, store, "erased", ERASED_SCHEMA)
+    some_erased = not erased.isEmpty()
+    if some_erased:
+        erased = materialize(spark, people.with_addresses(erased, in_folder, org), "erased")
+    incoming = in_folder.join(skipped, "source_file", "left_anti").select(*MERGED_COLUMNS)
+    if some_erased:
+        incoming = people.without_their_exports(incoming, erased)
     loaded = listing.select(F.col("file_name").alias("source_file")).join(skipped, "source_file", "left_anti")
     rows_path = os.path.join(store, "rows")
     if full:
@@ -110,8 +130,17 @@ def refresh_store(spark: SparkSession, root: str, store: str, processed_at: _dt.
     write_table(known, os.path.join(store, "files"))
 
     all_rows = _stored(spark, store, "rows", incoming.schema)
-    merged = merge_rows(with_load_order(all_rows, known)).select(*MERGED_COLUMNS)
-    merged = materialize(spark, merged.withColumn("session_date", F.to_date(to_local(F.col("timestamp")))), "merged")
+    if some_erased:
+        # Stored rows lack erased people, next to whom other events' durations were measured.
+        gone = all_rows.join(in_folder.select("source_file").distinct(), "source_file", "left_anti")
+        all_rows = in_folder.unionByName(gone)
+    complete = merge_rows(with_load_order(all_rows, known)).select(*MERGED_COLUMNS)
+    complete = materialize(spark, complete.withColumn("session_date", F.to_date(to_local(F.col("timestamp")))), "merged")
+    merged = complete
+    if some_erased:
+        erased = materialize(spark, people.with_events(erased, complete), "erased")
+        write_table(erased, os.path.join(store, "erased"))
+        merged = people.without_their_exports(complete, erased).select(*complete.columns)
     before = _fingerprints(_stored(spark, store, "merged", merged.schema), "session_date").alias("before")
     now = _fingerprints(merged, "session_date").alias("now")
     same = F.struct("before.n", "before.h").eqNullSafe(F.struct("now.n", "now.h"))
@@ -119,24 +148,31 @@ def refresh_store(spark: SparkSession, root: str, store: str, processed_at: _dt.
         F.coalesce("now.day", "before.day").alias("session_date"))
     days = materialize(spark, days, "changed-days")
 
-    org = _input(spark, root, "org_snapshots", ORG_SCHEMA)
     has_stories = _exists(spark, os.path.join(root, "story_list.parquet"))
     catalog = cat_ops.reconcile_deletions(
         cat_ops.refresh_catalog(_input(spark, root, "story_list", STORY_LIST_SCHEMA),
                                 _input(spark, root, "story_titles", "ID string, Title string"), org),
-        delete_clicks(merged))
+        delete_clicks(complete))
+    known_org = org
+    if some_erased:
+        catalog, known_org = people.without_author_details(catalog, erased), people.without_members(org, erased).select(*org.columns)
     catalog = materialize(spark, catalog, "catalog")
     everything = (full or _differ(catalog, _stored(spark, store, "catalog", catalog.schema))
-                  or _differ(org, _stored(spark, store, "organisation", org.schema)))
-    scope = merged if everything else merged.join(
-        days.withColumnRenamed("session_date", "_day"), F.col("session_date").eqNullSafe(F.col("_day")), "left_semi")
+                  or _differ(known_org, _stored(spark, store, "organisation", org.schema)))
+
+    def in_scope(rows: DataFrame) -> DataFrame:
+        return rows if everything else _on_days(rows, days)
 
-    enriched = ops.tag_exclusions(ops.attach_stories(enrich_base(scope.drop("session_date"), org), catalog))
+    identified = in_scope(complete).drop("session_date").withColumn("email_hash", people.email_hash(F.col("CP_Email")))
+    enriched = ops.tag_exclusions(ops.attach_stories(enrich_base(identified, org), catalog))
+    if some_erased:
+        enriched = people.without_their_events(enriched, erased).select(*enriched.columns)
     if not has_stories:
         enriched = enriched.withColumn("exclusion_reason", F.lit(None).cast("string"))
     enriched = materialize(spark, enriched, "enriched-part", partition_by="session_date")
-    published = enriched.filter("exclusion_reason is null").select(*ENRICHED_COLUMNS)
-    changed = scope.drop("source_file").select("session_date").distinct().unionByName(days)
+    published = enriched.filter("exclusion_reason is null").select(*ENRICHED_COLUMNS, "email_hash")
+    scope = in_scope(merged)
+    changed = scope.select("session_date").distinct().unionByName(days)
     for name, part in (("enriched", enriched), ("published", published), ("merged", scope)):
         path = os.path.join(store, name)
         if everything:
@@ -145,7 +181,7 @@ def refresh_store(spark: SparkSession, root: str, store: str, processed_at: _dt.
             replace_partitions(part, path, "session_date", changed)
     write_table(quality.exclusion_summary(_stored(spark, store, "enriched", enriched.schema)), os.path.join(store, "exclusions"))
     write_table(catalog, os.path.join(store, "catalog"))
-    write_table(org, os.path.join(store, "organisation"))
+    write_table(known_org, os.path.join(store, "organisation"))
 
     when = F.current_timestamp() if processed_at is None else F.lit(processed_at)
     new_manifest = materialize(spark, mf.update_manifest(old_manifest, listing, exported, when), "manifest")
@@ -153,6 +189,49 @@ def refresh_store(spark: SparkSession, root: str, store: str, processed_at: _dt.
     return new_manifest
 
 
+def erase_people(spark: SparkSession, root: str, store: str, requests: DataFrame) -> None:
+    """Remove the people in ``requests`` (``gpn``) from every table of ``store``, for good.
+
+    An event is theirs if it has their personnel number or an address that stands beside it
+    in the folder ``root`` or the store. Other events keep every value. Only files and days
+    with events of these people are written again. The list of hashes is written first, so
+    an erasure that fails half-way is simply run again.
+    """
+    prepare_session(spark)
+
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(os.path.join(store, name))
+
+    rows, merged, org = table("rows"), table("merged"), table("organisation")
+    exported = canonical_export_rows(read_input(spark, root, "export_rows"))
+    seen = exported.select("CP_GPN", "CP_Email").unionByName(rows.select("CP_GPN", "CP_Email"))
+    members = org.unionByName(_input(spark, root, "org_snapshots", ORG_SCHEMA), allowMissingColumns=True)
+    listed = requests.select(sha256_hex(normalize_gpn(F.col("gpn"))).alias("hash")).where("hash is not null")
+    listed = listed.unionByName(_stored(spark, store, "erased", ERASED_SCHEMA))
+    listed = materialize(spark, people.with_addresses(listed, seen, members), "erased")
+    erased = materialize(spark, people.with_events(listed, merged), "erased")
+    write_table(erased, os.path.join(store, "erased"))
+
+    for name, part, without in (
+        ("rows", "source_file", people.without_their_exports), ("merged", "session_date", people.without_their_exports),
+        ("enriched", "session_date", people.without_their_events), ("published", "session_date", people.without_their_events),
+    ):
+        held = table(name)
+        sizes, left = held.groupBy(part).count(), without(held, erased).groupBy(part).agg(F.count("*").alias("left"))
+        same = F.col("count").eqNullSafe(F.col("left"))
+        touched = sizes.join(left.withColumnRenamed(part, "_part"), F.col(part).eqNullSafe(F.col("_part")), "left").where(~same).select(part)
+        touched = materialize(spark, touched, f"touched-{name}")
+        affected = held.join(touched.select(F.col(part).alias("_part")), F.col(part).eqNullSafe(F.col("_part")), "left_semi")
+        remaining = materialize(spark, without(affected, erased).select(*held.columns), f"remaining-{name}")
+        replace_partitions(remaining, os.path.join(store, name), part, touched)
+    for name, remaining in (
+        ("catalog", people.without_author_details(table("catalog"), erased)),
+        ("organisation", people.without_members(org, erased).select(*org.columns)),
+        ("exclusions", quality.exclusion_summary(table("enriched"))),
+    ):
+        write_table(materialize(spark, remaining, f"remaining-{name}"), os.path.join(store, name))
+
+
 def refresh_engagement_store(spark: SparkSession, root: str) -> DataFrame:
     """Published events of a store that held the files of the earlier manifest and was then refreshed."""
     prepare_session(spark)
