@@ -11,21 +11,29 @@ from storylens.functions.labels import action_type_of
 from storylens.functions.measures import pct
 
 
-def session_paths(published: DataFrame) -> DataFrame:
+def session_paths(published: DataFrame, slice_sec: int = settings.SESSION_SLICE_SEC) -> DataFrame:
     """Sessions, people and share of sessions per sequence of steps.
 
     A step is an action with the story's number in its session; repeats of the step
-    before are dropped before a session's steps are gathered.
+    before are dropped before a session's steps are gathered. They are found within slices of
+    ``slice_sec`` seconds, the first row of a slice being compared with the last one of the
+    slice before, so a very large session is spread over many tasks.
     """
+    published = published.withColumn("session_key", F.coalesce("session_key", F.lit("")))
     order = [F.col("timestamp").asc_nulls_first(), F.col("label").asc_nulls_first(), "action_type", "story_id"]
-    along = Window.partitionBy("session_key").orderBy(*order)
+    along = Window.partitionBy("session_key", "slice").orderBy(*order)
     step = F.struct("action_type", "story_id")
+    placed = published.select(
+        "session_key", "timestamp", "label", "action_type", "story_id",
+        F.coalesce(F.floor(F.unix_seconds("timestamp") / F.lit(slice_sec)), F.lit(-1)).alias("slice"),
+    ).withColumns({"before": F.lag(step).over(along), "place": F.row_number().over(along)})
+    edges = placed.groupBy("session_key", "slice").agg(F.max_by(step, "place").alias("last")).select(
+        "session_key", "slice", F.lag("last").over(Window.partitionBy("session_key").orderBy("slice")).alias("edge"))
     steps = (
-        published.select("session_key", "timestamp", "label", "action_type", "story_id")
-        .withColumns({"before": F.lag(step).over(along), "place": F.row_number().over(along)})
-        .where(~step.eqNullSafe(F.col("before")))
+        placed.join(edges, ["session_key", "slice"])
+        .where(~step.eqNullSafe(F.coalesce("before", "edge")))
         .groupBy("session_key")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "action_type", "story_id"))).alias("steps"))
+        .agg(F.array_sort(F.collect_list(F.struct("slice", "place", "action_type", "story_id"))).alias("steps"))
     )
     stories = F.array_distinct(F.filter(F.transform("steps", lambda s: s["story_id"]), lambda story: story.isNotNull()))
     numbered = steps.withColumn("met", stories).select(
@@ -36,8 +44,8 @@ def session_paths(published: DataFrame) -> DataFrame:
         )), " > ").alias("path"),
     )
     people = published.select(F.col("session_key").alias("_session"), "person_hash").where("person_hash is not null").distinct()
-    counted = numbered.join(people, F.col("session_key").eqNullSafe(F.col("_session")), "left").groupBy("path", "steps", "stories").agg(
-        F.count_distinct(F.coalesce("session_key", F.lit(""))).alias("sessions"), F.count_distinct("person_hash").alias("people")
+    counted = numbered.join(people, F.col("session_key") == F.col("_session"), "left").groupBy("path", "steps", "stories").agg(
+        F.count_distinct("session_key").alias("sessions"), F.count_distinct("person_hash").alias("people")
     )
     total = F.sum("sessions").over(Window.partitionBy())
     return counted.select("path", "steps", "stories", "sessions", "people", (100.0 * F.col("sessions") / total).alias("session_pct"))

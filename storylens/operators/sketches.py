@@ -70,21 +70,19 @@ def uv_by_dimension(cells: DataFrame, dims=SUMMARY_DIMENSIONS) -> DataFrame:
 def uv_cube(cells: DataFrame, dims=CUBE_DIMENSIONS) -> DataFrame:
     """All groupings of the cube dimensions with events and estimated visitors.
 
-    Cells are first merged to the five cube dimensions, so the cube's row
-    expansion works on far fewer rows than there are cells.
+    Cells are first merged to the cube dimensions. Each further step leaves out one
+    dimension of all groupings so far, so coarse groupings come from finer ones and no sketch
+    is copied to every grouping. Stories, the most numerous values, are left out first.
     """
-    coarse = with_month(cells).groupBy(*dims).agg(
-        F.sum("event_count").alias("event_count"),
-        F.hll_union_agg("uv_sketch", True).alias("uv_sketch"),
-    )
-    agg = coarse.cube(*dims).agg(
-        F.sum("event_count").cast("bigint").alias("event_count"),
-        merged_estimate().cast("bigint").alias("hll_uv"),
-        *[F.grouping(c).alias(f"_g_{c}") for c in dims],
-    )
+    merged = F.sum("event_count").alias("event_count"), F.hll_union_agg("uv_sketch", True).alias("uv_sketch")
+    groups, keys = with_month(cells).groupBy(*dims).agg(*merged), list(dims)
+    for left_out in sorted(dims, key=lambda c: c != "story_id"):
+        others = [c for c in keys if c != left_out]
+        groups = groups.groupingSets([keys, others], *keys).agg(*merged, F.grouping(left_out).alias(f"_g_{left_out}"))
+        keys.append(f"_g_{left_out}")
     active = F.concat_ws(",", *[F.when(F.col(f"_g_{c}") == 0, F.lit(c)) for c in dims])
     grouping = F.when(active == "", F.lit("(overall)")).otherwise(active)
-    return agg.select(*dims, "event_count", "hll_uv", grouping.alias("grouping"))
+    return groups.select(*dims, "event_count", F.hll_sketch_estimate("uv_sketch").alias("hll_uv"), grouping.alias("grouping"))
 
 
 #: Groupings whose exact and estimated visitors are compared, with their columns.

@@ -204,8 +204,9 @@ def session_profiles(raw: DataFrame, min_events: int = settings.MIN_SESSION_EVEN
                      lookback_days=settings.TELEMETRY_LOOKBACK_DAYS) -> DataFrame:
     """Per telemetry session: counts, duration and sorted sets of values seen, no session id.
 
-    The sets hold distinct values only, so a session's state is bounded by the
-    field cardinalities, not by its number of events.
+    The sets hold distinct values only and are combined before the shuffle, so a
+    session's state is bounded by the field cardinalities, not by its number of events.
+    Distinct counts are the sizes of these sets.
     """
     rows = extract_dimensions(raw.filter(F.col("timestamp") >= lookback_start(as_of, lookback_days)))
     search = is_search()
@@ -226,16 +227,14 @@ def session_profiles(raw: DataFrame, min_events: int = settings.MIN_SESSION_EVEN
         F.count_if(search).alias("search_count"),
         F.count_if(video).alias("video_count"),
         F.count_if(~search & ~video).alias("click_count"),
-        F.count_distinct(F.when(search, nonempty("queryText"))).alias("unique_search_terms"),
-        F.count_distinct(nonempty("PageName")).alias("unique_pages"),
         F.count_if(search & ((F.col("resultTitle") != "") | (F.col("resultUrl") != ""))).alias("result_clicks"),
         *[value_set(f, scope[s]).alias(f"set_{f}") for f, s in SESSION_SET_FIELDS],
     )
     minutes = F.floor((F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(60_000_000))
     return agg.filter(F.col("total_events") >= min_events).select(
         F.to_date("_first").alias("day"), "country", "total_events", "search_count", "video_count",
-        "click_count",
-        "unique_search_terms", "unique_pages", "result_clicks", minutes.cast("bigint").alias("minutes"),
+        "click_count", F.size("set_queryText").cast("bigint").alias("unique_search_terms"),
+        F.size("set_PageName").cast("bigint").alias("unique_pages"), "result_clicks", minutes.cast("bigint").alias("minutes"),
         *[f"set_{f}" for f, _ in SESSION_SET_FIELDS],
     )
 

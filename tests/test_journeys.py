@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from storylens.operators.journeys import reach_by_division, session_paths
@@ -24,8 +25,9 @@ def events(spark):
     ).withColumns({"label": F.col("action_type"), "story_title": F.concat(F.lit("Story "), "story_id")})
 
 
-def test_session_paths(spark):
-    got = {row.path: tuple(row)[1:] for row in session_paths(events(spark)).collect()}
+@pytest.mark.parametrize("slice_sec", [60, 120, 100000])
+def test_session_paths(spark, slice_sec):
+    got = {row.path: tuple(row)[1:] for row in session_paths(events(spark), slice_sec).collect()}
     assert got == {
         "Read #1 > Like #1 > Read #2": (3, 2, 2, 2, 50.0), "Submit": (1, 0, 1, 0, 25.0), "Like #1": (1, 1, 1, 1, 25.0),
     }
