@@ -116,6 +116,18 @@ def test_recommendations_equal_brute_force(spark, monkeypatch, reader_slice):
     assert len(got) == len(expected)
 
 
+def test_a_large_reader_adds_no_row_per_pair_of_stories(spark, monkeypatch):
+    monkeypatch.setattr(audience, "BLOCK_CELLS", 1200)
+    reads = [("all", n) for n in range(300)] + [("some", n) for n in range(200)] + [("few", n) for n in range(2)]
+    schema = "person_hash string, story_id string, story_title string, story_status string, action_type string"
+    found = audience.recommend_stories(spark.createDataFrame([(p, f"{n:03}", "T", "active", "Read") for p, n in reads], schema))
+    # Readers are handed to blocks of candidates; no join pairs the stories of one reader.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("shared") == 0
+    assert {(row["person_hash"], row["rank"], row["story_id"]) for row in found.collect()} == {
+        ("few", rank, f"{rank + 1:03}") for rank in range(1, 6)
+    }
+
+
 def props(term, nested):
     inner = {"searchQuery": {"queryText": term}} if nested else {"queryText": term}
     return json.dumps({"CustomProps": json.dumps(inner)})
