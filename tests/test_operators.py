@@ -11,6 +11,8 @@ from storylens.operators.merge import merge_rows, upsert_stats
 from storylens.operators.ranking import top_n_per_group
 from storylens.operators.sketches import suppress_small_groups
 from storylens.operators.telemetry import redacted_export
+from storylens.operators.merge import MERGED_COLUMNS
+from storylens.plans import warehouse
 
 EVENT_DDL = "timestamp timestamp, name string, user_id string, session_id string, label string"
 
@@ -281,3 +283,13 @@ def test_top_n_per_group_equals_one_window(spark):
         plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
         want = plain.filter(F.col("rn") <= n)
         assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_hashes_are_added_after_the_last_shuffle(spark):
+    merged = spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == 'timestamp' else 'string'}" for c in MERGED_COLUMNS))
+    org = spark.createDataFrame([], warehouse.OPTIONAL_INPUTS["org_snapshots"])
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    plan = warehouse.enrich_base(merged, org)._jdf.queryExecution().analyzed().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    above, below = plan.split("Join", 1)
+    assert "sha2" in above and "sha2" not in below
