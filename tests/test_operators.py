@@ -241,7 +241,7 @@ def test_sliced_sequence_equals_one_window(spark):
             "read_next_action", "read_next_story_id"]
 
     def run(slice_sec):
-        out = ops.sequence_events(ev, tie_break=("name",), slice_sec=slice_sec)
+        out = ops.sequence_events(ev, tie_break=("name",), slice_sec=slice_sec, large_session=0)
         return sorted(tuple(r) for r in out.select(*cols).collect())
 
     whole = run(2 * 86_400)
@@ -251,6 +251,25 @@ def test_sliced_sequence_equals_one_window(spark):
     assert sorted(orders) == list(range(1, 401))
 
 
+def test_only_large_sessions_are_summarised(spark):
+    draw = random.Random(5)
+    start = dt.datetime(2026, 3, 3, 9)
+    rows = [(draw.choice([None, start + dt.timedelta(seconds=draw.randrange(400))]), "click_event", user, "s1",
+             draw.choice(["15Read", "15Like", "16Read", None]))
+            for user, size in (("kiosk", 200), ("u1", 30), ("u2", 1)) for _ in range(size)]
+    ev = ops.add_local_time(ops.classify_labels(spark.createDataFrame(rows, EVENT_DDL)))
+    columns = ["session_key", "event_order", "timestamp", "label", "prev_event", "ms_since_prev_event",
+               "read_duration_sec", "read_next_action", "read_next_story_id"]
+
+    def run(large_session):
+        out = ops.sequence_events(ev, large_session=large_session)
+        return sorted(map(repr, (tuple(row) for row in out.select(*columns).collect())))
+
+    assert run(0) == run(50) == run(1000)
+    marked = ops.mark_large_sessions(ev, 50).where("_large").select("user_id").distinct().collect()
+    assert [row.user_id for row in marked] == ["kiosk"]
+
+
 def test_rows_without_time_are_sliced_by_label(spark):
     draw = random.Random(9)
     labels = ["15Read", "15Like", "1", "é5Read", "", None, "16Read full story"]
@@ -259,7 +278,7 @@ def test_rows_without_time_are_sliced_by_label(spark):
     columns = ["session_key", "event_order", "label", "prev_event", "read_next_action", "read_next_story_id"]
 
     def run(slice_chars):
-        out = ops.sequence_events(ev, tie_break=("session_id",), slice_chars=slice_chars)
+        out = ops.sequence_events(ev, tie_break=("session_id",), slice_chars=slice_chars, large_session=0)
         return sorted(map(repr, (tuple(row) for row in out.select(*columns).collect())))
 
     # No characters at all make one slice.
