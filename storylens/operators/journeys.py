@@ -9,46 +9,51 @@ from storylens import settings
 from storylens.functions import props
 from storylens.functions.labels import action_type_of
 from storylens.functions.measures import pct
+from storylens.operators.enrich import mark_large_sessions
 
 
-def session_paths(published: DataFrame, slice_sec: int = settings.SESSION_SLICE_SEC) -> DataFrame:
+def session_paths(published: DataFrame, slice_sec: int = settings.SESSION_SLICE_SEC,
+                  large_session: int = settings.LARGE_SESSION_EVENTS) -> DataFrame:
     """Sessions, people and share of sessions per sequence of steps.
 
     A step is an action with the story's number in its session; repeats of the step
-    before are dropped before a session's steps are gathered. They are found within slices of
-    ``slice_sec`` seconds, the first row of a slice being compared with the last one of the
-    slice before, so a very large session is spread over many tasks.
+    before are dropped before a session's steps are gathered. In sessions with more than
+    ``large_session`` events they are found within slices of ``slice_sec`` seconds, the first
+    row of a slice being compared with the last one of the slice before, so a very large
+    session is spread over many tasks.
     """
-    published = published.withColumn("session_key", F.coalesce("session_key", F.lit("")))
+    events = mark_large_sessions(published.select(
+        F.coalesce("session_key", F.lit("")).alias("session_key"), "timestamp", "label", "action_type", "story_id", "person_hash",
+    ), large_session)
     order = [F.col("timestamp").asc_nulls_first(), F.col("label").asc_nulls_first(), "action_type", "story_id"]
     along = Window.partitionBy("session_key", "slice").orderBy(*order)
     step = F.struct("action_type", "story_id")
-    placed = published.select(
-        "session_key", "timestamp", "label", "action_type", "story_id",
-        F.coalesce(F.floor(F.unix_seconds("timestamp") / F.lit(slice_sec)), F.lit(-1)).alias("slice"),
-    ).withColumns({"before": F.lag(step).over(along), "place": F.row_number().over(along)})
-    edges = placed.groupBy("session_key", "slice").agg(F.max_by(step, "place").alias("last")).select(
+    seconds = F.coalesce(F.floor(F.unix_seconds("timestamp") / F.lit(slice_sec)), F.lit(-1))
+    events = events.withColumn("slice", F.when(F.col("_large"), seconds).otherwise(0))
+    placed = events.withColumns({"before": F.lag(step).over(along), "place": F.row_number().over(along)})
+    last = F.max_by(step, F.struct("timestamp", "label", "action_type", "story_id"))
+    edges = events.where("_large").groupBy("session_key", "slice").agg(last.alias("last")).select(
         "session_key", "slice", F.lag("last").over(Window.partitionBy("session_key").orderBy("slice")).alias("edge"))
-    steps = (
-        placed.join(edges, ["session_key", "slice"])
-        .where(~step.eqNullSafe(F.coalesce("before", "edge")))
-        .groupBy("session_key")
-        .agg(F.array_sort(F.collect_list(F.struct("slice", "place", "action_type", "story_id"))).alias("steps"))
+    fresh = ~step.eqNullSafe(F.coalesce("before", "edge"))
+    sessions = placed.join(edges, ["session_key", "slice"], "left").groupBy("session_key").agg(
+        F.array_sort(F.collect_list(F.when(fresh, F.struct("slice", "place", "action_type", "story_id")))).alias("steps"),
+        F.collect_set("person_hash").alias("people"),
     )
     stories = F.array_distinct(F.filter(F.transform("steps", lambda s: s["story_id"]), lambda story: story.isNotNull()))
-    numbered = steps.withColumn("met", stories).select(
-        "session_key", F.size("steps").alias("steps"), F.size("met").alias("stories"),
+    numbered = sessions.withColumn("met", stories).select(
+        F.size("steps").alias("steps"), F.size("met").alias("stories"),
         F.array_join(F.transform("steps", lambda s: F.concat(
             s["action_type"],
             F.when(s["story_id"].isNotNull(), F.concat(F.lit(" #"), F.array_position("met", s["story_id"]))).otherwise(""),
         )), " > ").alias("path"),
+        F.posexplode_outer("people").alias("nth", "person"),
     )
-    people = published.select(F.col("session_key").alias("_session"), "person_hash").where("person_hash is not null").distinct()
-    counted = numbered.join(people, F.col("session_key") == F.col("_session"), "left").groupBy("path", "steps", "stories").agg(
-        F.count_distinct("session_key").alias("sessions"), F.count_distinct("person_hash").alias("people")
-    )
+    # A session counts once, with its first person or with none.
+    path = ["path", "steps", "stories"]
+    by_person = numbered.groupBy(*path, "person").agg(F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("sessions"))
+    counted = by_person.groupBy(*path).agg(F.sum("sessions").alias("sessions"), F.count("person").alias("people"))
     total = F.sum("sessions").over(Window.partitionBy())
-    return counted.select("path", "steps", "stories", "sessions", "people", (100.0 * F.col("sessions") / total).alias("session_pct"))
+    return counted.select(*path, "sessions", "people", (100.0 * F.col("sessions") / total).alias("session_pct"))
 
 
 def reach_by_division(published: DataFrame) -> DataFrame:

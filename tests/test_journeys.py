@@ -27,7 +27,7 @@ def events(spark):
 
 @pytest.mark.parametrize("slice_sec", [60, 120, 100000])
 def test_session_paths(spark, slice_sec):
-    got = {row.path: tuple(row)[1:] for row in session_paths(events(spark), slice_sec).collect()}
+    got = {row.path: tuple(row)[1:] for row in session_paths(events(spark), slice_sec, large_session=0).collect()}
     assert got == {
         "Read #1 > Like #1 > Read #2": (3, 2, 2, 2, 50.0), "Submit": (1, 0, 1, 0, 25.0), "Like #1": (1, 1, 1, 1, 25.0),
     }
@@ -40,3 +40,9 @@ def test_reach_by_division(spark):
     assert got["15", "A"] == (1, 1, 100.0)
     assert got["15", "(Unknown)"] == (0, 1, 0.0)
     assert got["7", "B"] == (1, 1, 100.0)
+
+
+@pytest.mark.parametrize("large_session", [0, 2])
+def test_large_sessions_are_cut_into_slices(spark, large_session):
+    got = [sorted(map(tuple, session_paths(events(spark), 60, size).collect())) for size in (large_session, 100)]
+    assert got[0] == got[1]
