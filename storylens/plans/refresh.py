@@ -212,17 +212,18 @@ def erase_people(spark: SparkSession, root: str, store: str, requests: DataFrame
     erased = materialize(spark, people.with_events(listed, merged), "erased")
     write_table(erased, os.path.join(store, "erased"))
 
-    for name, part, without in (
-        ("rows", "source_file", people.without_their_exports), ("merged", "session_date", people.without_their_exports),
-        ("enriched", "session_date", people.without_their_events), ("published", "session_date", people.without_their_events),
+    for name, part, hashes in (
+        ("rows", "source_file", people.export_hashes()), ("merged", "session_date", people.export_hashes()),
+        ("enriched", "session_date", people.event_hashes()), ("published", "session_date", people.event_hashes()),
     ):
         held = table(name)
-        sizes, left = held.groupBy(part).count(), without(held, erased).groupBy(part).agg(F.count("*").alias("left"))
-        same = F.col("count").eqNullSafe(F.col("left"))
-        touched = sizes.join(left.withColumnRenamed(part, "_part"), F.col(part).eqNullSafe(F.col("_part")), "left").where(~same).select(part)
-        touched = materialize(spark, touched, f"touched-{name}")
-        affected = held.join(touched.select(F.col(part).alias("_part")), F.col(part).eqNullSafe(F.col("_part")), "left_semi")
-        remaining = materialize(spark, without(affected, erased).select(*held.columns), f"remaining-{name}")
+        theirs = materialize(spark, people.erased_keys(held, erased, hashes, part), f"erased-{name}")
+        touched = materialize(spark, theirs.select(part).distinct(), f"touched-{name}")
+        affected = held.join(
+            F.broadcast(touched.select(F.col(part).alias("_part"))), F.col(part).eqNullSafe(F.col("_part")), "left_semi")
+        keyed = affected.withColumn("_who", people.identity_key(hashes))
+        remaining = keyed.join(theirs.select("_who").distinct(), "_who", "left_anti").select(*held.columns)
+        remaining = materialize(spark, remaining, f"remaining-{name}")
         replace_partitions(remaining, os.path.join(store, name), part, touched)
     for name, remaining in (
         ("catalog", people.without_author_details(table("catalog"), erased)),
