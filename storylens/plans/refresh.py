@@ -169,16 +169,20 @@ def refresh_store(spark: SparkSession, root: str, store: str, processed_at: _dt.
         enriched = people.without_their_events(enriched, erased).select(*enriched.columns)
     if not has_stories:
         enriched = enriched.withColumn("exclusion_reason", F.lit(None).cast("string"))
-    enriched = materialize(spark, enriched, "enriched-part", partition_by="session_date")
-    published = enriched.filter("exclusion_reason is null").select(*ENRICHED_COLUMNS, "email_hash")
-    scope = in_scope(merged)
-    changed = scope.select("session_date").distinct().unionByName(days)
-    for name, part in (("enriched", enriched), ("published", published), ("merged", scope)):
-        path = os.path.join(store, name)
-        if everything:
-            write_table(part, path, "session_date")
-        else:
-            replace_partitions(part, path, "session_date", changed)
+    columns = [*ENRICHED_COLUMNS, "email_hash"]
+    if everything:
+        # Nothing here reads the stored events, so they are written in place, once.
+        write_table(enriched.hint("rebalance", "session_date"), os.path.join(store, "enriched"), "session_date")
+        published = _stored(spark, store, "enriched", enriched.schema).where("exclusion_reason is null").select(*columns)
+        write_table(published, os.path.join(store, "published"), "session_date")
+        write_table(merged.hint("rebalance", "session_date"), os.path.join(store, "merged"), "session_date")
+    else:
+        enriched = materialize(spark, enriched, "enriched-part", partition_by="session_date")
+        scope = in_scope(merged)
+        changed = scope.select("session_date").distinct().unionByName(days)
+        published = enriched.where("exclusion_reason is null").select(*columns)
+        for name, part in (("enriched", enriched), ("published", published), ("merged", scope)):
+            replace_partitions(part, os.path.join(store, name), "session_date", changed)
     write_table(quality.exclusion_summary(_stored(spark, store, "enriched", enriched.schema)), os.path.join(store, "exclusions"))
     write_table(catalog, os.path.join(store, "catalog"))
     write_table(known_org, os.path.join(store, "organisation"))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from storylens.plans import refresh
 from storylens.plans.refresh import refresh_store
 from storylens.session import scratch_path
 from storylens.sources.manifest import load_precedence
@@ -52,6 +53,16 @@ def test_rerun_without_new_files_changes_nothing(spark, small_root):
     assert table(spark, store, "enriched") == before
 
 
+def test_a_first_load_writes_the_events_once(spark, small_root, monkeypatch):
+    written, materialize = [], refresh.materialize
+    monkeypatch.setattr(refresh, "materialize", lambda session, df, label, **more: written.append(label) or materialize(session, df, label, **more))
+    store = scratch_path(spark, "store-once")
+    refresh_store(spark, small_root, store)
+    assert "merged" in written and "enriched-part" not in written
+    enriched = spark.read.parquet(os.path.join(store, "enriched"))
+    assert enriched.count() == spark.read.parquet(os.path.join(store, "merged")).count() > 0
+
+
 def rewritten(spark, src, changes):
     """A copy of the input folder with some tables replaced."""
     folder = scratch_path(spark, "root-changed")
