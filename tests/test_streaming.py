@@ -85,6 +85,40 @@ def test_only_touched_days_are_written(spark):
     assert sorted(str(row["day"]) for row in days) == ["2026-01-05", "2026-01-06"]
 
 
+def test_many_batches_rewrite_little(spark):
+    land = Landing(spark)
+    exports = {f"e_2026_01_{n:02d}.csv": [[event(3, user=f"u{n}"), event(3, country=str(n))]] for n in range(10, 18)}
+    for name, parts in exports.items():
+        land.deliver(name, parts)
+    assert land.run(per_trigger=1) == land.merged(exports)
+    # Merging the day anew in each of the eight batches would write 44 rows.
+    assert spark.read.parquet(f"{land.store}/merged").count() <= 2 * 8 * 2
+
+
+def test_rows_that_wait_replace_earlier_copies_until_their_export_is_corrected(spark):
+    land = Landing(spark)
+    old, new = [[event(3, user=f"u{n}") for n in range(5)]], [[event(3, user="u1", country="CH"), event(3, user="u9")]]
+    land.deliver("e_2026_01_05.csv", old)
+    land.run()
+    land.deliver("e_2026_01_10.csv", new)
+    assert land.run() == land.merged({"e_2026_01_05.csv": old, "e_2026_01_10.csv": new})
+    corrected = [[event(3, user="u2", country="FR")]]
+    land.deliver("e_2026_01_10.csv", corrected, hashed="h2")
+    assert land.run() == land.merged({"e_2026_01_05.csv": old, "e_2026_01_10.csv": corrected})
+
+
+def test_an_export_listed_late_gets_its_place(spark):
+    land = Landing(spark)
+    contents = {"e_2026_01_20.csv": [[event(3, country="CH")]], "e_2026_01_10.csv": [[event(3)]], "e_2026_01_05.csv": [[event(4)]]}
+    land.deliver("e_2026_01_20.csv", contents["e_2026_01_20.csv"])
+    listed = land.files.pop("e_2026_01_20.csv")
+    land.deliver("e_2026_01_10.csv", contents["e_2026_01_10.csv"])
+    land.run()
+    land.files["e_2026_01_20.csv"] = listed
+    land.deliver("e_2026_01_05.csv", contents["e_2026_01_05.csv"])
+    assert land.run() == land.merged(contents)
+
+
 def telemetry(number, again=0):
     draw = random.Random(number)
     inner = {"PageURL": draw.choice(["/sites/s-02/a", "/Sites/S-02/a", "/x"]), "Link_label": draw.choice(["15Read full story", "56Yes", "é"]),
